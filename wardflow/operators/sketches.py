@@ -1,0 +1,30 @@
+"""Approximate distinct counts with an exact path for small groups."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def approx_distinct_per_group(
+    df: DataFrame, group: str, value: str, rsd: float = 0.01, exact_below: int = 1000
+) -> DataFrame:
+    """``(group, approx)``: a HyperLogLog++ estimate of distinct ``value`` per
+    group, replaced by the exact count for groups whose estimate is below
+    ``exact_below``.
+
+    The sketch is merged map-side, so a hot group costs one sketch per task.
+    The exact correction only revisits the rows of small groups (a broadcastable
+    key set by construction when few groups are small, otherwise a shuffle
+    join chosen by the planner) and counts their distinct pairs.
+    """
+    est = df.groupBy(group).agg(F.approx_count_distinct(value, rsd).alias("_est"))
+    small = est.filter(F.col("_est") < F.lit(exact_below)).select(group)
+    exact = (
+        df.join(small, group, "left_semi")
+        .groupBy(group)
+        .agg(F.count_distinct(value).alias("_exact"))
+    )
+    return est.join(exact, group, "left").select(
+        group, F.coalesce(F.col("_exact"), F.col("_est")).alias("approx")
+    )
