@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from wardflow.operators import panel
 from wardflow.plans import experiments, panel_jobs
 from wardflow.plans.stages import SeriesFeaturizer
-from wardflow.session import new_output_path
+from wardflow.session import checkpointed, new_output_path
 from wardflow.sources.tables import read_table
 
 
@@ -21,7 +21,7 @@ def vitals_fixed_model_experiment(spark: SparkSession, tables_dir: str, model_pa
     """Standardized, padded, nested vitals; stratified 80/20 split (seed 42);
     one classifier trained on the train series; its test predictions.  The
     fitted pipeline is saved."""
-    nested = panel_jobs.nest_panel(spark, tables_dir)
+    nested = checkpointed(panel_jobs.nest_panel(spark, tables_dir))
     split = panel_jobs.stratified_split(spark, tables_dir)
     _, predictions = experiments.fit_predict_vitals(
         nested, panel_jobs.VITALS, split, model_path or new_output_path(spark, "vitals_model")
@@ -33,7 +33,7 @@ def vitals_random_search_experiment(spark: SparkSession, tables_dir: str, model_
     """Ten drawn settings scored by 3-fold cross-validation, the best refitted
     and tested; the refitted model is kept."""
     return experiments.random_search_vitals(
-        panel_jobs.nest_panel(spark, tables_dir),
+        checkpointed(panel_jobs.nest_panel(spark, tables_dir)),
         panel_jobs.VITALS,
         panel_jobs.stratified_split(spark, tables_dir),
         panel_jobs.kfold_assign(spark, tables_dir),
@@ -44,7 +44,7 @@ def vitals_random_search_experiment(spark: SparkSession, tables_dir: str, model_
 def utterance_shared_padding_experiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Utterances padded to the longest length over both splits; train on
     train, score test."""
-    padded = panel_jobs.pad_mean(spark, tables_dir)
+    padded = checkpointed(panel_jobs.pad_mean(spark, tables_dir))
     _, predictions = experiments.utterance_experiment(None, _n_channels(padded), padded=padded)
     return predictions
 
@@ -52,7 +52,7 @@ def utterance_shared_padding_experiment(spark: SparkSession, tables_dir: str) ->
 def utterance_split_padding_experiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each split padded to its own longest length; the pooled features let
     the model score test series longer than any training series."""
-    padded = panel_jobs.pad_mean_by_split(spark, tables_dir)
+    padded = checkpointed(panel_jobs.pad_mean_by_split(spark, tables_dir))
     _, predictions = experiments.utterance_experiment(None, _n_channels(padded), padded=padded)
     return predictions
 
@@ -94,7 +94,7 @@ def staged_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Standardize, pad, featurize and classify the raw vitals as one tuned
     pipeline; test predictions of the refitted best pipeline."""
     _, predictions = experiments.staged_vitals_classifier(
-        panel_jobs.raw_nested_vitals(spark, tables_dir),
+        checkpointed(panel_jobs.raw_nested_vitals(spark, tables_dir)),
         panel_jobs.VITALS,
         panel_jobs.stratified_split(spark, tables_dir),
         panel_jobs.kfold_assign(spark, tables_dir),
