@@ -202,3 +202,48 @@ def stay_hours_quantiles(
     )
     names = [f"p{int(round(x * 100))}" for x in quantiles]
     return q.select(group, "admissions", *[F.col("q")[i].alias(n) for i, n in enumerate(names)])
+
+
+def stay_durations(admissions: DataFrame) -> DataFrame:
+    """Per admission (counted once): parsed admit and discharge times and the
+    signed stay as a day-time interval; a missing time gives a null stay."""
+    return with_stay(distinct_admissions(admissions)).select("hadm_id", "admittime", "dischtime", "stay")
+
+
+def deceased_patients(admissions: DataFrame, column: str = "deathtime") -> DataFrame:
+    """The distinct patients with at least one admission that records a death.
+
+    A null patient id is one distinct value, as in every distinct count here.
+    The distinct is a partial aggregate, so a patient with many rows is
+    reduced to one row per input partition before the shuffle.
+    """
+    return admissions.filter(F.col(column).isNotNull()).select("subject_id").distinct()
+
+
+def mortality_rate(admissions: DataFrame, column: str = "deathtime") -> DataFrame:
+    """One row: distinct patients, those with any death row, and 100 times
+    their ratio (null when there are no patients).
+
+    Two aggregation levels: one row per patient (did any admission record a
+    death), then a global count over those rows.
+    """
+    per_patient = admissions.groupBy("subject_id").agg(F.max(F.col(column).isNotNull()).alias("died"))
+    totals = per_patient.agg(
+        F.count(F.lit(1)).alias("patients"),
+        F.count_if(F.col("died")).alias("deceased"),
+    )
+    return totals.select(
+        F.col("patients").cast("long"),
+        F.col("deceased").cast("long"),
+        percent(F.col("deceased"), F.col("patients")).alias("mortality_pct"),
+    )
+
+
+def sort_admissions(admissions: DataFrame) -> DataFrame:
+    """Admissions ordered by patient, then parsed admit time, nulls first.
+
+    A global sort: Spark samples the keys for range boundaries and sorts each
+    range in its own task, so no task holds the whole table.
+    """
+    parsed = admissions.withColumn("admittime", parse_time("admittime"))
+    return parsed.orderBy(F.col("subject_id").asc_nulls_first(), F.col("admittime").asc_nulls_first())
