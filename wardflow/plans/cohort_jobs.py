@@ -200,3 +200,90 @@ def record_patient_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Patient id encoded in every waveform file path."""
     files = read_table(spark, tables_dir, "wave_files").select("path")
     return files.select("path", basename("path").alias("file_name"), patient_id_from_path("path").alias("subject_id"))
+
+
+# Tables counted by the row-count job, in report order.
+COUNTED_TABLES = ("admissions", "patients", "icustays", "prescriptions", "lab_events", "chart_events")
+# Rows shown by the table head job.
+HEAD_ROWS = 5
+
+
+def stay_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Signed stay of every admission (counted once) as a day-time interval."""
+    return cohort.stay_durations(_admissions(spark, tables_dir))
+
+
+def mortality_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct patients, those with a death on any admission, and the ratio in percent."""
+    return cohort.mortality_rate(_admissions(spark, tables_dir))
+
+
+def deceased_patients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The distinct patients with at least one admission that records a death."""
+    return cohort.deceased_patients(_admissions(spark, tables_dir))
+
+
+def sorted_admissions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Admissions (counted once) in patient, then admit time order, nulls first."""
+    adm = _admissions(spark, tables_dir).dropDuplicates(["hadm_id"])
+    return cohort.sort_admissions(adm.select("subject_id", "admittime", "hadm_id", "admission_type"))
+
+
+def lab_events_head(spark: SparkSession, tables_dir: str, n: int = HEAD_ROWS) -> DataFrame:
+    """The first ``n`` admission-linked lab events by row id.
+
+    Spark plans an ordered limit as a top-n per partition followed by one
+    merge of those few rows, so the table is never sorted as a whole.
+    """
+    return linked_lab_events_keyed(spark, tables_dir).orderBy("row_id").limit(n)
+
+
+def table_row_counts(spark: SparkSession, tables_dir: str, tables: tuple[str, ...] = COUNTED_TABLES) -> DataFrame:
+    """Rows of each clinical table as stored, copies included.
+
+    Each count reads no column, so Spark answers it from Parquet row-group
+    metadata; the per-table rows are appended into one small report.
+    """
+    counts = [
+        read_table(spark, tables_dir, name).agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(name).alias("table_name"), "row_count"
+        )
+        for name in tables
+    ]
+    report = counts[0]
+    for more in counts[1:]:
+        report = report.unionByName(more)
+    return report
+
+
+def cohort_prescriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 24-hour first-admission cohort left-joined to its prescriptions:
+    one row per prescription, or one row with null prescription columns."""
+    rx = events.prescriptions_with_codes(read_table(spark, tables_dir, "prescriptions")).select(
+        "hadm_id", F.col("row_id").alias("rx_row_id"), "drug", "gsn"
+    )
+    base = _cohort(spark, tables_dir).select("hadm_id", "subject_id", "stay_hours")
+    return linkage.left_join_events(base, rx, "hadm_id").select(
+        "hadm_id", "subject_id", "stay_hours", "rx_row_id", "drug", "gsn"
+    )
+
+
+def cohort_test_remainder(
+    spark: SparkSession, tables_dir: str, n: int = DEFAULT_TRAIN_SIZE, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Cohort admissions left after an exact training sample of ``n`` is drawn.
+
+    The sample is :func:`splits.sample_exact` over the cohort and the remainder
+    is its anti join; the sample side is one row per admission, so the anti
+    join shuffles on ``hadm_id`` (or broadcasts when the planner measures the
+    sample as small).  Fails when the cohort has fewer than ``n`` admissions.
+    """
+    base = _cohort(spark, tables_dir).select("hadm_id", "subject_id")
+    train = splits.sample_exact(base, "hadm_id", n, seed)
+    return splits.holdout_remainder(base, train, "hadm_id")
+
+
+def wave_file_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Last path component of every waveform file path."""
+    files = read_table(spark, tables_dir, "wave_files").select("path")
+    return files.select("path", basename("path").alias("file_name"))

@@ -127,6 +127,19 @@ def panel_scan(spark: SparkSession, tables_dir: str, split: str = "train") -> Da
     return panel.long_from_nested(utter, keep=("label",)).select("series_id", "label", "channel", "t", "value")
 
 
+def utterance_long_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Observations of every utterance split appended into one long panel.
+
+    Rows keep their split, so appending the batches keeps every observation,
+    repeats included; order is carried by ``(series_id, channel, t)``, not by
+    row position.  One scan, exploded row by row inside its own partition.
+    """
+    utter = _utterances(spark, tables_dir)
+    return panel.long_from_nested(utter, keep=("split", "label")).select(
+        "series_id", "split", "label", "channel", "t", "value"
+    )
+
+
 def _labelled_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scored predictions once each, with the true label of their series as text."""
     preds = read_table(spark, tables_dir, "series_predictions").dropDuplicates(["run_id", "series_id"])
