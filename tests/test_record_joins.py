@@ -57,3 +57,16 @@ def test_fanout_left_join_keeps_unmatched_rows(spark):
     got = _rows(left_join_events(lf, rf, "k", fan_out=True).select("k", "a", "b"))
     want = _rows(lf.join(rf, "k", "left").select("k", "a", "b"))
     assert got == want
+
+
+def test_fanout_join_spreads_a_hot_key_over_tasks(spark):
+    from pyspark.sql import functions as F
+
+    # Key 0 owns 200 x 5000 = 1,000,000 of the 1,000,990 output rows.
+    left = spark.range(0, 300).select(F.when(F.col("id") < 200, 0).otherwise(F.col("id") - 199).alias("k"), F.col("id").alias("a"))
+    right = spark.range(0, 6000).select(F.when(F.col("id") < 5000, 0).otherwise((F.col("id") - 5000) % 99 + 1).alias("k"), F.col("id").alias("b"))
+    joined = fanout_join(left, right, "k", rows_per_piece=50_000)
+    per_task = joined.groupBy(F.spark_partition_id().alias("p")).count().collect()
+    total = sum(r["count"] for r in per_task)
+    assert total == left.join(right, "k").count()
+    assert max(r["count"] for r in per_task) < 0.5 * total
