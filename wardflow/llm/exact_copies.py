@@ -55,3 +55,17 @@ def group_copies(docs: DataFrame, keep: str = "largest") -> DataFrame:
     return rows.join(found, ["run", *text]).select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"
     )
+
+
+def keep_one(docs: DataFrame, keep: str = "largest") -> DataFrame:
+    """One row of ``docs`` for each distinct text, with all columns: the one that ``group_copies`` keeps.
+
+    Of rows that repeat both doc_id and text, any one stays.
+    """
+    digest = "text_sha256"
+    while digest in docs.columns:
+        digest += "_"
+    kept = group_copies(docs, keep).where("kept").select("doc_id", "text_sha256").distinct()
+    marked = docs.withColumn(digest, F.sha2(F.coalesce("text", F.lit("")), 256))
+    same = marked["doc_id"].eqNullSafe(kept["doc_id"]) & (marked[digest] == kept["text_sha256"])
+    return marked.join(kept, same, "left_semi").dropDuplicates(["doc_id", digest]).drop(digest)
