@@ -38,8 +38,8 @@ CANDIDATE = 0.59
 BLOCK_TEXTS = 4_096
 BLOCK_SHINGLES = 1 << 21
 
-# Words whose hashes a task remembers before it starts afresh.
-REMEMBERED = 1_000_000
+# Words whose hashes a task remembers before it starts afresh; none outlive the task.
+REMEMBERED = 300_000
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = np.random.default_rng(20).integers(0, 1 << 31, (MINIMA, 1), np.uint32) * np.uint32(2) + np.uint32(1)
@@ -148,6 +148,7 @@ def _signatures(docs: DataFrame) -> DataFrame:
                 "doc_id": batch.column("doc_id"), "n_shingles": pa.array(sizes, pa.int64()), "node": binary_array(digests),
                 "signature": binary_array(signatures), "buckets": pa.array(buckets, pa.list_(pa.int64())),
             })
+        _words.clear()
 
     schema = f"doc_id {kind}, n_shingles long, node binary, signature binary, buckets array<long>"
     return docs.select("doc_id", "text").mapInArrow(run, schema)
@@ -208,6 +209,7 @@ def _confirmed(texts: DataFrame) -> DataFrame:
                     return 100 * common >= SIMILAR * (sizes[one] + sizes[others] - common)
 
                 yield _link_table(binary_array(nodes), _connect(len(sets), near))
+        _words.clear()
 
     return brought_together(texts, "component", "part").mapInArrow(run, "a binary, b binary")
 

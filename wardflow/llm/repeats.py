@@ -28,8 +28,8 @@ from wardflow.llm.groups import written
 # so passages of fifty words and more are found wherever they start.
 MIN_WORDS = 40
 
-# Words whose hashes a task remembers before it starts afresh.
-REMEMBERED = 1_000_000
+# Words whose hashes a task remembers before it starts afresh; none outlive the task.
+REMEMBERED = 300_000
 
 _LINE_END = " \x00 "
 _ENDS = (".", "!", "?", "…", "。")
@@ -129,6 +129,7 @@ def _passages(docs: DataFrame, min_words: int) -> DataFrame:
                 "digest": pa.array(np.concatenate(found).view(np.int64)),
                 "doc_id": batch.column("doc_id").take(pa.array(rows)),
             })
+        _words.clear()
 
     return docs.select("doc_id", "text").where("doc_id is not null").mapInArrow(run, f"digest long, doc_id {kind}")
 
@@ -179,6 +180,7 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
                 removed.append([{"start": a, "end": b, "first_id": r[2]} for (a, b), r in zip(spans, runs)])
             new = {"text": pa.array(cut, pa.string()), "removed": pa.array(removed, _REMOVED)}
             yield pa.RecordBatch.from_pydict({c: new[c] if c in new else batch.column(c) for c in schema.names})
+        _words.clear()
 
     none = F.array().cast(known.schema[earlier].dataType)
     joined = plain.join(known, "doc_id", "left").withColumn(earlier, F.coalesce(earlier, none))
