@@ -29,6 +29,12 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 REMEMBERED = 400_000
 
 
+def read_ranks(rank_file: bytes) -> dict[bytes, int]:
+    """Tokens and their ranks, from lines of a base64 token and its rank."""
+    lines = (line.split() for line in rank_file.splitlines() if line.strip())
+    return {base64.b64decode(token): int(rank) for token, rank in lines}
+
+
 class TokenIndex:
     """Minimal perfect hash from the vocabulary's tokens to their ids.
 
@@ -110,8 +116,7 @@ class ByteBpe(dict):
 
     def __init__(self, rank_file: bytes, pattern: str = SPLIT_PATTERN):
         super().__init__()
-        lines = (line.split() for line in rank_file.splitlines() if line.strip())
-        self.ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
+        self.ranks = read_ranks(rank_file)
         self.index = TokenIndex(self.ranks)
         self.tokens = {rank: token for token, rank in self.ranks.items()}
         self.split = regex.compile(pattern).findall

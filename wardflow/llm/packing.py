@@ -12,20 +12,27 @@ does not grow with the partition.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from wardflow.llm.batches import binary_array, text_slices
-from wardflow.llm.vocabulary import WORD_WITH_SPACE, word_tokenizer
+from wardflow.llm.byte_bpe import SPLIT_PATTERN, read_ranks
 
 # Pieces sorted together; a later pool still fills windows that earlier ones left open.
 POOL = 16_384
 
 
+@lru_cache(maxsize=2)
+def _encoding(rank_file: bytes) -> tiktoken.Encoding:
+    return tiktoken.Encoding("packing", pat_str=SPLIT_PATTERN, mergeable_ranks=read_ranks(rank_file), special_tokens={})
+
+
 class OpenWindows:
     """Windows with room left, found by their remaining capacity."""
 
@@ -88,7 +95,7 @@ def _pieces(rows: list[tuple], kind: pa.DataType) -> pa.RecordBatch:
     })
 
 
-def pack(docs: DataFrame, tokenizer_path: str, length: int = 1024, end_id: int = 0) -> DataFrame:
+def pack(docs: DataFrame, rank_path: str, length: int = 1024, end_id: int = 0) -> DataFrame:
     """Place every token of every document in a sequence of ``length`` tokens.
 
     A document's tokens are those of its whole text and then ``end_id``, so a
@@ -97,15 +104,15 @@ def pack(docs: DataFrame, tokenizer_path: str, length: int = 1024, end_id: int =
     little-endian unsigned 32-bit integers), ``doc_tokens``, ``sequence_id`` and
     ``offset`` (tokens before it in the sequence).  What a sequence lacks is
     padding.  Rows that repeat are packed each time; other columns are ignored.
-    ``tokenizer_path`` names a saved byte-level tokenizer on the driver.
+    ``rank_path`` names a file of base64 tokens and ranks on the driver.
     """
-    saved = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text())
+    saved = docs.sparkSession.sparkContext.broadcast(Path(rank_path).read_bytes())
     kind = docs.schema["doc_id"].dataType.simpleString()
     end = np.array([end_id], "<u4").tobytes()
     window_bytes = 4 * length
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = word_tokenizer(saved.value, WORD_WITH_SPACE)
+        encoding = _encoding(saved.value)
         # The partition's number in the upper bits keeps ids apart between tasks, and equal when one is run again.
         windows = OpenWindows(length, TaskContext.get().partitionId() << 36)
         pool: list[tuple] = []
@@ -120,8 +127,8 @@ def pack(docs: DataFrame, tokenizer_path: str, length: int = 1024, end_id: int =
         for batch, texts in text_slices(batches):
             full = []
             id_type = batch.schema.field("doc_id").type
-            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), tokenizer.encode(texts)):
-                ids += end
+            for doc_id, text in zip(batch.column("doc_id").to_pylist(), texts):
+                ids = np.asarray(encoding.encode_to_numpy(text, disallowed_special=()), "<u4").tobytes() + end
                 total = len(ids) // 4
                 whole = len(ids) - len(ids) % window_bytes
                 for at in range(0, whole, window_bytes):

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardflow.llm.batches import text_slices
-from wardflow.llm.vocabulary import WORD_ONLY, word_tokenizer
+from wardflow.llm.vocabulary import word_tokenizer
 
 # Bytes of a row group, bytes and rows of a page, and encodings by column.
 LAYOUT = {
@@ -48,7 +48,7 @@ def write(docs: DataFrame, path: str, tokenizer_path: str, end_id: int) -> None:
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = word_tokenizer(saved.value, WORD_ONLY)
+        tokenizer = word_tokenizer(saved.value)
         part, written = TaskContext.get().partitionId(), 0
         for batch, texts in text_slices(batches):
             ids = [i + end for i in tokenizer.encode(texts)]

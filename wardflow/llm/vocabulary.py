@@ -1,7 +1,7 @@
 """Token ids by a saved tokenizer, working out each distinct word once.
 
-Corpora repeat their words, so a text is cut at white space, where no tokenizer
-of these kinds merges across, and only words not met before are encoded.
+Corpora repeat their words, so a text is cut at white space, which this kind of
+tokenizer never merges across, and only words not met before are encoded.
 """
 
 from __future__ import annotations
@@ -15,28 +15,23 @@ from tokenizers import Tokenizer
 # Characters with Unicode's White_Space property.
 _SPACE = "\t-\r\x20\x85\xa0  -     　"
 
-# A word with the one space before it; other white space stands alone, its last character apart.
-WORD_WITH_SPACE = f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
 # A word; white space has no tokens.
-WORD_ONLY = f"[^{_SPACE}]+"
+WORD = f"[^{_SPACE}]+"
 
 # Words whose ids a task remembers before it starts afresh.
 REMEMBERED = 400_000
 
 
 class WordTokenizer:
-    """A ``tokenizers`` tokenizer with a memory of words.
+    """A ``tokenizers`` tokenizer that drops white space, with a memory of words.
 
-    ``words`` is the pattern of the pieces that the tokenizer encodes one by
-    one: ``WORD_WITH_SPACE`` for byte-level vocabularies that keep white space,
-    ``WORD_ONLY`` for those that drop it.  Strings of special tokens count as
-    ordinary text.
+    Strings of special tokens count as ordinary text.
     """
 
-    def __init__(self, saved: str, words: str):
+    def __init__(self, saved: str):
         self.tokenizer = Tokenizer.from_str(saved)
         self.tokenizer.encode_special_tokens = True
-        self.split = re.compile(words).findall
+        self.split = re.compile(WORD).findall
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -51,6 +46,6 @@ class WordTokenizer:
 
 
 @lru_cache(maxsize=2)
-def word_tokenizer(saved: str, words: str) -> WordTokenizer:
+def word_tokenizer(saved: str) -> WordTokenizer:
     """The tokenizer of this process; it keeps its memory from task to task."""
-    return WordTokenizer(saved, words)
+    return WordTokenizer(saved)
