@@ -34,7 +34,7 @@ def test_running_total_with_many_buckets(spark):
     from wardflow.operators.ranking import running_total
 
     df = spark.range(0, 5000).select((F.col("id") * 7 + 3).alias("k"), (F.col("id") % 5).alias("w"))
-    ranked = running_total(df, "k", "w", rows_per_bucket=300).collect()
+    ranked = running_total(df, "k", "w", width=300).collect()
     got = sorted((r.k, r._rank) for r in ranked)
     expect, acc = [], 0
     for i in range(5000):

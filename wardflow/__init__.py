@@ -10,7 +10,7 @@ Sub-packages:
   functions  column expressions (time parsing, key handling, array helpers)
   sources    readers and writers (tables, CSV, waveform archives)
   operators  DataFrame -> DataFrame building blocks (cohorts, joins, splits,
-             panels, metrics, sketches)
+             panels, metrics)
   plans      whole jobs taking (spark, tables_dir) and the ML pipeline stages
   streaming  Structured Streaming jobs
 """

@@ -54,7 +54,7 @@ def distinct_values(df: DataFrame, columns: list[str]) -> DataFrame:
     aggs = []
     for c in columns:
         aggs.append(
-            (F.count_distinct(c) + F.max(F.col(c).isNull()).cast("long")).alias(c)
+            (F.count_distinct(c) + F.coalesce(F.max(F.col(c).isNull()).cast("long"), F.lit(0))).alias(c)
         )
     wide = df.agg(*aggs)
     stacked = ", ".join(f"'{c}', `{c}`" for c in columns)

@@ -3,25 +3,21 @@
 A window ordered over a whole table runs in one task.  These helpers use a
 two-level prefix sum instead: rows are cut into buckets that are ordered with
 respect to the ranking key, each bucket is ranked on its own (one window
-partition per bucket), and a running total over the small table of bucket
-sizes gives every bucket its offset.  The bucket table holds at most a few
-tens of thousands of rows, a bound fixed by the helpers, so it is safe to
-broadcast.
+partition per bucket), and running totals over the bucket sizes, again in two
+levels, give every bucket its offset.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Hex digits of the seeded hash used as its bucket: 16**4 = 65,536 buckets.
 _HASH_BUCKET_DIGITS = 4
-# Target rows per bucket when ranking by a column value.
-DEFAULT_ROWS_PER_BUCKET = 2_000_000
-# Most buckets ever used when ranking by a column value.
-_MAX_VALUE_BUCKETS = 4096
+# Consecutive values that share a bucket when ranking by a column of unique integers.
+IDS_PER_BUCKET = 1 << 20
+# Buckets whose numbers agree above this many bits have their sizes totalled together.
+_ZONE_BITS = 16
 
 
 def seeded_hash(seed: int | str, keys: list[str]) -> Column:
@@ -39,23 +35,26 @@ def _ranked_within_buckets(
     w = F.lit(1).cast("long") if weight is None else weight.cast("long")
     tagged = df.withColumns({"_bucket": bucket, "_w": w})
     sizes = tagged.groupBy(*groups, "_bucket").agg(F.sum("_w").alias("_size"))
-    by_bucket = Window.partitionBy(*groups).orderBy("_bucket")
-    offsets = sizes.select(
+    sizes = sizes.withColumn("_zone", F.shiftright(F.col("_bucket").cast("long"), _ZONE_BITS))
+    before = (Window.unboundedPreceding, -1)
+    zones = sizes.groupBy(*groups, "_zone").agg(F.sum("_size").alias("_zone_size"))
+    by_zone = Window.partitionBy(*groups).orderBy("_zone").rowsBetween(*before)
+    zones = zones.select(
         *groups,
-        "_bucket",
-        F.coalesce(
-            F.sum("_size").over(by_bucket.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_offset"),
-        F.sum("_size").over(Window.partitionBy(*groups)).alias("_group_total"),
+        "_zone",
+        F.coalesce(F.sum("_zone_size").over(by_zone), F.lit(0)).alias("_zone_offset"),
+        F.sum("_zone_size").over(Window.partitionBy(*groups)).alias("_group_total"),
+    )
+    by_bucket = Window.partitionBy(*groups, "_zone").orderBy("_bucket").rowsBetween(*before)
+    in_zone = sizes.withColumn("_in_zone", F.coalesce(F.sum("_size").over(by_bucket), F.lit(0)))
+    offsets = in_zone.join(zones, [*groups, "_zone"]).select(
+        *groups, "_bucket", (F.col("_zone_offset") + F.col("_in_zone")).alias("_offset"), "_group_total"
     )
     inside = Window.partitionBy(*groups, "_bucket").orderBy(*order)
     ranked = tagged.withColumn(
         "_in_bucket",
         F.coalesce(F.sum("_w").over(inside.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
     )
-    # Without groups the offsets table has at most one row per bucket, a
-    # bound fixed here, so it is broadcast; with groups the planner decides.
-    offsets = offsets if groups else F.broadcast(offsets)
     return (
         ranked.join(offsets, [*groups, "_bucket"])
         .withColumn("_rank", F.col("_offset") + F.col("_in_bucket"))
@@ -79,37 +78,13 @@ def hash_rank(df: DataFrame, keys: list[str], seed: int | str, groups: list[str]
     return ranked.drop("_hash")
 
 
-def value_buckets(df: DataFrame, order_col: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> Column:
-    """A bucket column that is non-decreasing in ``order_col`` and holds about
-    ``rows_per_bucket`` rows per bucket.
+def running_total(df: DataFrame, order_col: str, weight_col: str | None = None, width: int = IDS_PER_BUCKET) -> DataFrame:
+    """Add ``_rank``: the sum of ``weight_col`` (or the number of rows) over all
+    rows that come before this one in ``order_col`` order; and ``_group_total``.
 
-    Boundaries are approximate quantiles (one sketch pass); only the bucket
-    boundaries, at most a few thousand numbers, reach the driver.
+    ``order_col`` holds unique integers, so a bucket of ``width`` consecutive
+    values never has more rows than that, however the values are spread.
     """
-    n = df.count()
-    buckets = min(_MAX_VALUE_BUCKETS, max(1, math.ceil(n / rows_per_bucket)))
-    if buckets == 1:
-        return F.lit(0)
-    probes = [i / buckets for i in range(1, buckets)]
-    row = df.agg(F.percentile_approx(order_col, probes, 10000).alias("b")).first()
-    bounds = sorted(set(row["b"] or []))
-    value = F.col(order_col)
-    # Binary search over the sorted boundaries, written as nested CASE arms.
-    def search(lo: int, hi: int) -> Column:
-        if lo >= hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(value <= F.lit(bounds[mid]), search(lo, mid)).otherwise(search(mid + 1, hi))
-
-    return search(0, len(bounds))
-
-
-def running_total(
-    df: DataFrame, order_col: str, weight_col: str | None = None, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET
-) -> DataFrame:
-    """Add ``_rank``: the sum of ``weight_col`` (or the number of rows) over all
-    rows that come before this one in ``order_col`` order, ties broken by
-    nothing (``order_col`` should be unique); and ``_group_total``."""
-    bucket = value_buckets(df, order_col, rows_per_bucket)
     weight = None if weight_col is None else F.col(weight_col)
+    bucket = F.floor((F.col(order_col) - F.pmod(F.col(order_col), F.lit(width))) / F.lit(width))
     return _ranked_within_buckets(df, [], bucket, [F.col(order_col)], weight)

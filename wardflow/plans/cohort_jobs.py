@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.functions.keys import basename, patient_id_from_path
-from wardflow.operators import cohort, events, linkage, sketches, splits
+from wardflow.operators import cohort, events, linkage, splits
 from wardflow.session import new_output_path
 from wardflow.sources.tables import read_table
 
@@ -110,14 +110,16 @@ def vital_sign_chart_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_patients_per_item(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Chart rows (exact, once per row_id) and approximate distinct patients per item."""
+    """Chart rows and distinct patients per item, each row_id counted once.
+
+    Distinct pairs of item and patient are counted in two steps, both of them
+    aggregated before the shuffle, so the count is exact at little more than the
+    cost of an estimate.
+    """
     chart = read_table(spark, tables_dir, "chart_events").select("row_id", "itemid", "subject_id")
     rows = chart.dropDuplicates(["row_id"])
-    counts = rows.groupBy("itemid").agg(F.count(F.lit(1)).alias("chart_rows"))
-    patients = sketches.approx_distinct_per_group(rows, "itemid", "subject_id")
-    return counts.join(patients, "itemid").select(
-        "itemid", "chart_rows", F.col("approx").alias("patients_approx")
-    )
+    pairs = rows.groupBy("itemid", "subject_id").agg(F.count("*").alias("rows"))
+    return pairs.groupBy("itemid").agg(F.sum("rows").alias("chart_rows"), F.count("subject_id").alias("patients_approx"))
 
 
 def _cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -187,6 +189,24 @@ def cohort_holdout_split(
     return spark.read.parquet(output).select("hadm_id", "subject_id", "split")
 
 
+def cohort_share_split(
+    spark: SparkSession, tables_dir: str, test_fraction: float = 0.2, seed: int = DEFAULT_SEED, output: str | None = None
+) -> DataFrame:
+    """The cohort split into training and test sets whose sizes are a share of it, whatever its size.
+
+    Writes both sets under ``output`` with their admission and patient counts
+    beside them, and returns the rows of both.
+    """
+    cohort_keys = _cohort(spark, tables_dir).select("hadm_id", "subject_id")
+    output = output or new_output_path(spark, "cohort_share_split")
+    sets = f"{output}/sets"
+    splits.share_split(cohort_keys, "hadm_id", test_fraction, seed).write.partitionBy("split").parquet(sets)
+    schema = "hadm_id long, subject_id long, split string"
+    rows = spark.read.schema(schema).parquet(sets).select("hadm_id", "subject_id", "split")
+    splits.split_counts(rows).write.parquet(f"{output}/counts")
+    return rows
+
+
 def cohort_split_counts(spark: SparkSession, tables_dir: str, n: int = DEFAULT_TRAIN_SIZE, seed: int = DEFAULT_SEED) -> DataFrame:
     return splits.split_counts(cohort_holdout_split(spark, tables_dir, n, seed))
 

@@ -115,7 +115,7 @@ def pad_mean_by_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every utterance channel padded to the longest length of its own split."""
     utter = _utterances(spark, tables_dir)
     longest = utter.groupBy("split").agg(F.max(panel.series_length()).alias("_target"))
-    return panel.pad_nested_channels(utter.join(longest, "split"), F.col("_target")).select(
+    return panel.pad_nested_channels(utter.join(F.broadcast(longest), "split"), F.col("_target")).select(
         "series_id", "split", "label", "channels"
     )
 
