@@ -6,7 +6,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.operators import panel
+from wardflow.operators import metrics
 from wardflow.plans import experiments, panel_jobs
 from wardflow.plans.stages import SeriesFeaturizer
 from wardflow.session import checkpointed, new_output_path
@@ -17,16 +17,31 @@ def _n_channels(utterances: DataFrame) -> int:
     return int(utterances.agg(F.max(F.size("channels"))).first()[0] or 0)
 
 
-def vitals_fixed_model_experiment(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+def _reported(predictions: DataFrame, report_dir: str) -> DataFrame:
+    """The test predictions, written under ``report_dir`` with their ``accuracy``
+    and per-class ``report`` beside them, and read back."""
+    spark = predictions.sparkSession
+    predictions.write.parquet(f"{report_dir}/predictions")
+    rows = spark.read.parquet(f"{report_dir}/predictions")
+    classes = {"label": "label", "prediction": "predicted"}
+    pairs = rows.select(F.lit("test").alias("run_id"), *(F.col(c).cast("string").alias(n) for c, n in classes.items()))
+    metrics.accuracy(pairs).write.parquet(f"{report_dir}/accuracy")
+    metrics.classification_report(pairs).write.parquet(f"{report_dir}/report")
+    return rows
+
+
+def vitals_fixed_model_experiment(
+    spark: SparkSession, tables_dir: str, model_path: str | None = None, report_dir: str | None = None
+) -> DataFrame:
     """Standardized, padded, nested vitals; stratified 80/20 split (seed 42);
     one classifier trained on the train series; its test predictions.  The
-    fitted pipeline is saved."""
+    fitted pipeline is saved, and so are accuracy and per-class scores."""
     nested = checkpointed(panel_jobs.nest_panel(spark, tables_dir))
     split = panel_jobs.stratified_split(spark, tables_dir)
     _, predictions = experiments.fit_predict_vitals(
         nested, panel_jobs.VITALS, split, model_path or new_output_path(spark, "vitals_model")
     )
-    return predictions
+    return _reported(predictions, report_dir or new_output_path(spark, "vitals_report"))
 
 
 def vitals_random_search_experiment(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
@@ -41,20 +56,22 @@ def vitals_random_search_experiment(spark: SparkSession, tables_dir: str, model_
     )
 
 
-def utterance_shared_padding_experiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+def utterance_shared_padding_experiment(
+    spark: SparkSession, tables_dir: str, report_dir: str | None = None
+) -> DataFrame:
     """Utterances padded to the longest length over both splits; train on
-    train, score test."""
+    train, score test, and save accuracy and per-class scores."""
     padded = checkpointed(panel_jobs.pad_mean(spark, tables_dir))
     _, predictions = experiments.utterance_experiment(None, _n_channels(padded), padded=padded)
-    return predictions
+    return _reported(predictions, report_dir or new_output_path(spark, "utterance_report"))
 
 
-def utterance_split_padding_experiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+def utterance_split_padding_experiment(spark: SparkSession, tables_dir: str, report_dir: str | None = None) -> DataFrame:
     """Each split padded to its own longest length; the pooled features let
     the model score test series longer than any training series."""
     padded = checkpointed(panel_jobs.pad_mean_by_split(spark, tables_dir))
     _, predictions = experiments.utterance_experiment(None, _n_channels(padded), padded=padded)
-    return predictions
+    return _reported(predictions, report_dir or new_output_path(spark, "utterance_report"))
 
 
 def series_features(spark: SparkSession, tables_dir: str) -> DataFrame:
