@@ -64,19 +64,16 @@ def containment(a: Column, b: Column) -> Column:
     )
 
 
-def with_following(docs: DataFrame, carried: list[str]) -> DataFrame:
-    """Each row of ``docs`` with the ``carried`` columns of the next document as ``next_<column>``.
+def with_next_text(texts: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and ``hashes`` of each row, with ``next_text`` and ``next_hashes`` of the next document.
 
     Documents follow one another in ascending ``doc_id``, after the last comes
     the first.  Null ids come first, and rows that repeat an id follow one
-    another in the order of the carried columns.
+    another in the order of their texts.
     """
-    key = F.coalesce("doc_id", F.lit(_LOWEST_ID))
-    rows = docs.withColumn("block", F.floor(key / F.lit(BLOCK_IDS)))
-    blocks = docs.select(key.alias("first_id"), F.floor(key / F.lit(BLOCK_IDS)).alias("block")).groupBy("block").agg(
-        F.min("first_id").alias("first_id")
-    )
-    blocks = blocks.withColumn("zone", F.floor(F.col("block") / F.lit(ZONE_BLOCKS)))
+    block = F.floor(F.coalesce("doc_id", F.lit(_LOWEST_ID)) / F.lit(BLOCK_IDS)).alias("block")
+    rows = texts.select("doc_id", "text", block)
+    blocks = rows.select("block").distinct().withColumn("zone", F.floor(F.col("block") / F.lit(ZONE_BLOCKS)))
     # One row per half a million ids, so these windows are over a short table.
     everything = Window.orderBy("zone").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     zones = blocks.groupBy("zone").agg(F.max("block").alias("last_block")).select(
@@ -84,18 +81,14 @@ def with_following(docs: DataFrame, carried: list[str]) -> DataFrame:
         F.coalesce(F.lag("last_block").over(Window.orderBy("zone")), F.last("last_block").over(everything)).alias("up_to"),
     )
     before = F.lag("block").over(Window.partitionBy("zone").orderBy("block"))
+    hosts = blocks.withColumn("before", before).join(zones, "zone").select("block", F.coalesce("before", "up_to").alias("host"))
     # The first document of a block is also a guest at the end of the block before it.
-    firsts = blocks.withColumn("before", before).join(zones, "zone").select(
-        "first_id", F.coalesce("before", "up_to").alias("block")
-    )
-    guests = docs.join(firsts, key == F.col("first_id")).select(*docs.columns, "block", F.lit(True).alias("guest"))
-    order = Window.partitionBy("block").orderBy("guest", "doc_id", *carried)
-    both = rows.withColumn("guest", F.lit(False)).unionByName(guests)
-    return (
-        both.select("*", *(F.lead(c).over(order).alias(f"next_{c}") for c in carried))
-        .where(~F.col("guest"))
-        .drop("guest", "block")
-    )
+    firsts = rows.groupBy("block").agg(F.min(F.struct("doc_id", "text")).alias("first"))
+    guests = firsts.join(hosts, "block").select("first.*", F.col("host").alias("block"), F.lit(True).alias("guest"))
+    both = rows.withColumn("guest", F.lit(False)).unionByName(guests).withColumn("hashes", fingerprint(F.col("text")))
+    order = Window.partitionBy("block").orderBy("guest", "doc_id", "text")
+    following = [F.lead(c).over(order).alias(f"next_{c}") for c in ("text", "hashes")]
+    return both.select("*", *following).where(~F.col("guest")).drop("guest", "block")
 
 
 def compare_with_edits(docs: DataFrame) -> DataFrame:
@@ -108,7 +101,7 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     columns are ignored.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    followed = with_following(texts.withColumn("hashes", fingerprint(F.col("text"))), ["text", "hashes"])
+    followed = with_next_text(texts)
     half = F.floor(F.char_length("text") / 2).cast("int")
     edited = followed.select(
         "doc_id", F.char_length("text").cast("long").alias("n_chars"), "hashes", "next_hashes",
