@@ -6,42 +6,86 @@ tokenizer never merges across, and only words not met before are encoded.
 
 from __future__ import annotations
 
+import json
 import re
 from functools import lru_cache
 
 import numpy as np
+import regex
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 # Characters with Unicode's White_Space property.
-_SPACE = "\t-\r\x20\x85\xa0  -     　"
+_SPACE = "\\t-\\r\\x20\\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 
 # A word; white space has no tokens.
 WORD = f"[^{_SPACE}]+"
 
+# Control characters at which Python's split cuts although they are no white space.
+_SEPARATORS = ("\x1c", "\x1d", "\x1e", "\x1f")
+
 # Words whose ids a task remembers before it starts afresh.
 REMEMBERED = 400_000
 
 
+def _byte_letters() -> dict[int, str]:
+    """The letter that stands for each byte in a byte-level vocabulary."""
+    encoder = ByteLevel(add_prefix_space=False, use_regex=False)
+    # Every byte that UTF-8 can hold occurs in one of these characters.
+    letters: dict[int, str] = {}
+    for code in (*range(0x800), *range(0x800, 0xD800, 0x40), *range(0xE000, 0x110000, 0x1000)):
+        raw = chr(code).encode()
+        if not letters.keys() >= set(raw):
+            letters.update(zip(raw, encoder.pre_tokenize_str(chr(code))[0][0]))
+    return letters
+
+
 class WordTokenizer:
-    """A ``tokenizers`` tokenizer that drops white space, with a memory of words.
+    """A ``tokenizers`` byte-level BPE that drops white space, with a memory of words.
 
-    Strings of special tokens count as ordinary text.
+    The saved tokenizer's own normalizer, split pattern and model are applied one
+    after the other to new words only, which spares the library's bookkeeping of
+    offsets.  Strings of special tokens count as ordinary text.
     """
 
     def __init__(self, saved: str):
         self.tokenizer = Tokenizer.from_str(saved)
         self.tokenizer.encode_special_tokens = True
-        self.split = re.compile(WORD).findall
+        self.normalize = self.tokenizer.normalizer.normalize_str
+        self.model = self.tokenizer.model
+        steps = json.loads(saved)["pre_tokenizer"]["pretokenizers"]
+        self.pieces = regex.compile(next(s["pattern"]["Regex"] for s in steps if s["type"] == "Split")).findall
+        self.letters = _byte_letters()
+        self.words = re.compile(WORD).findall
         self.known: dict[str, bytes] = {}
+        self.known_pieces: dict[str, bytes] = {}
+
+    def _split(self, text: str) -> list[str]:
+        return self.words(text) if any(c in text for c in _SEPARATORS) else text.split()
+
+    def _piece(self, piece: str) -> bytes:
+        ids = self.known_pieces.get(piece)
+        if ids is None:
+            tokens = self.model.tokenize(piece.encode().decode("latin-1").translate(self.letters))
+            ids = self.known_pieces[piece] = np.array([t.id for t in tokens], "<u4").tobytes()
+        return ids
+
+    def _word(self, word: str, normal: str) -> bytes:
+        if normal.isprintable():
+            return b"".join(map(self._piece, self.pieces(normal)))
+        # Whether an unassigned character is a letter depends on a library's Unicode version.
+        return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text, packed as little-endian unsigned 32-bit integers."""
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        words = [self.split(t) for t in texts]
+            self.known_pieces.clear()
+        words = [self._split(t) for t in texts]
         new = list(set().union(*words) - self.known.keys())
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, "<u4").tobytes()
+        if new:
+            normal = self.normalize(" ".join(new)).split(" ")
+            self.known.update(zip(new, map(self._word, new, normal), strict=True))
         return [b"".join(map(self.known.__getitem__, w)) for w in words]
 
 
