@@ -77,11 +77,11 @@ def read(spark: SparkSession, path: str) -> DataFrame:
     Columns and ranges of ``doc_id`` that a query does not ask for are not read.
     """
     files = spark.read.parquet(path)
-    # One row per written part, so the running total is over a short table.
+    # One row per written part, so the running total is over a short table that every task can hold.
     parts = files.groupBy("part").agg(F.sum("n_tokens").alias("size"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     bases = parts.select("part", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("base"))
-    return files.join(bases, "part").select(
+    return files.join(F.broadcast(bases), "part").select(
         "doc_id", (F.col("base") + F.col("part_start")).alias("start"), "n_tokens", "tokens"
     )
 
