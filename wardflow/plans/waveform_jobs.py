@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.functions.keys import patient_id_from_path
-from wardflow.plans.cohort_jobs import stays_patients
+from wardflow.plans.cohort_jobs import diagnosis_prevalence, stays_patients
+from wardflow.session import new_output_path
 from wardflow.sources import waveforms
 from wardflow.sources.tables import read_table
 
@@ -49,10 +50,17 @@ def waveform_channel_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def link_records_to_patients(spark: SparkSession, tables_dir: str) -> DataFrame:
+def link_records_to_patients(spark: SparkSession, tables_dir: str, report_dir: str | None = None) -> DataFrame:
     """Every header linked to its patient's ICU stays and demographics through
-    the patient id in its path."""
-    heads = waveform_header_scan(spark, tables_dir).select(
+    the patient id in its path.
+
+    A summary of each record's decoded signals (``signals``) and the prevalence
+    of diagnoses (``diagnoses``) are written beside it under ``report_dir``.
+    """
+    report_dir = report_dir or new_output_path(spark, "record_report")
+    waveform_channel_stats(spark, tables_dir).write.parquet(f"{report_dir}/signals")
+    diagnosis_prevalence(spark, tables_dir).write.parquet(f"{report_dir}/diagnoses")
+    heads = waveforms.parse_headers(_files(spark, tables_dir)).select(
         "path", "record_name", patient_id_from_path("path").alias("subject_id")
     ).filter(F.col("subject_id").isNotNull())
     stays = stays_patients(spark, tables_dir).select("subject_id", "icustay_id", "hadm_id", "gender")
