@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.functions.keys import basename, patient_id_from_path
-from wardflow.operators import cohort, events, linkage, splits
+from wardflow.operators import cohort, events, linkage, profile, splits
 from wardflow.session import new_output_path
 from wardflow.sources.tables import read_table
 
@@ -126,6 +126,17 @@ def _cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cohort.first_admissions_min_stay(_admissions(spark, tables_dir))
 
 
+def cohort_characteristics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Make-up of the 24-hour first-admission cohort by outcome."""
+    return profile.characteristics(_cohort(spark, tables_dir), read_table(spark, tables_dir, "patients"))
+
+
+def cohort_item_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of the cohort each chart and lab item covers, to choose the items a model can use."""
+    events = [read_table(spark, tables_dir, t) for t in ("d_items", "chart_events", "lab_events")]
+    return profile.item_coverage(_cohort(spark, tables_dir), *events)
+
+
 def enriched_cohort(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """The 24-hour first-admission cohort with every prescription and linked
     lab event attached, written as a Parquet table and read back."""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.functions.keys import patient_id_from_path
+from wardflow.operators import profile
 from wardflow.plans.cohort_jobs import diagnosis_prevalence, stays_patients
 from wardflow.session import new_output_path
 from wardflow.sources import waveforms
@@ -65,3 +66,13 @@ def link_records_to_patients(spark: SparkSession, tables_dir: str, report_dir: s
     ).filter(F.col("subject_id").isNotNull())
     stays = stays_patients(spark, tables_dir).select("subject_id", "icustay_id", "hadm_id", "gender")
     return heads.join(stays, "subject_id").select("path", "record_name", "subject_id", "icustay_id", "hadm_id", "gender")
+
+
+def recording_stays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ICU stay during which each multi-segment recording began, or else the patient's nearest one."""
+    day = F.regexp_replace("base_date", r"^(\d+)/(\d+)/(\d+)$", "$3-$2-$1")
+    recordings = waveform_header_scan(spark, tables_dir).where("n_seg is not null").select(
+        "path", patient_id_from_path("path").alias("subject_id"),
+        F.concat(day, F.lit(" "), "base_time").try_cast("timestamp_ntz").alias("started"),
+    )
+    return profile.nearest_stays(recordings, read_table(spark, tables_dir, "icustays"))
