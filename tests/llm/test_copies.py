@@ -155,6 +155,46 @@ def test_repeated_passages_go_wherever_they_stand(spark):
     assert found[3].text.strip() == third
 
 
+def test_passages_that_start_and_end_inside_a_sentence_go(spark):
+    draw = random.Random(6)
+    words = prose(draw, 400).split()
+    passage = " ".join(words[5:56])
+    rows = {1: " ".join(words[:100]), 2: f"{prose(draw, 50)} so {passage} and {prose(draw, 50)}", 3: " ".join(words[30:69])}
+    docs = spark.createDataFrame(list(rows.items()), "doc_id long, text string")
+    found = {r.doc_id: r for r in repeats.remove_repeats(docs).collect()}
+    assert [rows[2][c.start : c.end] for c in found[2].removed] == [passage] and found[2].removed[0].first_id == 1
+    assert not found[1].removed and not found[3].removed
+
+
+def brute_repeats(texts, size):
+    """Numbers of the words of each text that lie in ``size`` words which an earlier text has, or the same further up."""
+    seen, out = {}, {}
+    for doc_id, text in sorted(texts.items()):
+        words = re.findall(r"[^\s\x00]+", text.lower())
+        own, out[doc_id] = {}, {}
+        for k in range(len(words) - size + 1):
+            passage = hash(tuple(words[k : k + size]))
+            first = seen.get(passage, doc_id if k >= own.setdefault(passage, k) + size else None)
+            if first is not None:
+                out[doc_id].update((n, min(first, out[doc_id].get(n, first))) for n in range(k, k + size))
+        for passage in own:
+            seen.setdefault(passage, doc_id)
+    return out
+
+
+def test_repeated_passages_equal_brute_force(spark, small, texts):
+    want = brute_repeats(texts, repeats.MIN_WORDS)
+    rows = repeats.remove_repeats(spark.read.parquet(f"{small}/documents.parquet")).collect()
+    assert len(rows) == len(texts)
+    for r in rows:
+        words = [m.span() for m in re.finditer(r"[^\s\x00]+", texts[r.doc_id])]
+        gone = {k: c.first_id for c in r.removed for k, (a, b) in enumerate(words) if c.start <= a and b <= c.end}
+        assert gone.keys() == want[r.doc_id].keys()
+        for c in r.removed:
+            inside = [want[r.doc_id][k] for k, (a, b) in enumerate(words) if c.start <= a and b <= c.end]
+            assert c.first_id == min(inside)
+
+
 def test_repeats_inside_a_text_go_and_one_stays(spark):
     draw = random.Random(2)
     passage, rest = prose(draw, 50), prose(draw, 80)
