@@ -184,9 +184,11 @@ def brute_repeats(texts, size):
 
 def test_repeated_passages_equal_brute_force(spark, small, texts):
     want = brute_repeats(texts, repeats.MIN_WORDS)
-    rows = repeats.remove_repeats(spark.read.parquet(f"{small}/documents.parquet")).collect()
+    rows = jobs.repeated_passages(spark, small).collect()
     assert len(rows) == len(texts)
     for r in rows:
+        edges = [0, *(edge for c in r.removed for edge in (c.start, c.end)), None]
+        assert (r.text or "") == "".join(texts[r.doc_id][a:b] for a, b in zip(edges[::2], edges[1::2]))
         words = [m.span() for m in re.finditer(r"[^\s\x00]+", texts[r.doc_id])]
         gone = {k: c.first_id for c in r.removed for k, (a, b) in enumerate(words) if c.start <= a and b <= c.end}
         assert gone.keys() == want[r.doc_id].keys()

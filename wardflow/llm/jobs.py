@@ -88,12 +88,11 @@ def edited_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Passages that an earlier document has too: where each stood, and the first document that has part of it.
+    """Cut passages that an earlier document has too out of every document.
 
-    One row per removed passage; documents that keep their whole text have none.
+    ``removed`` tells where each stood, and the first document that has part of it.
     """
-    cut = repeats.remove_repeats(read_table(spark, tables_dir, "documents"))
-    return cut.select("doc_id", F.explode("removed").alias("passage")).select("doc_id", "passage.*")
+    return repeats.remove_repeats(read_table(spark, tables_dir, "documents")).select("doc_id", "text", "removed")
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
