@@ -54,6 +54,27 @@ def test_text_in_no_learned_language_is_rejected(spark, small):
     assert language.nearest(["Это предложение написано по-русски.", "これは日本語の文章です。"], model)[2].all()
 
 
+# Sentences made up for the test, in languages that share their letters with the learned ones, and a coded string.
+OTHER_TEXTS = [
+    "Wczoraj wieczorem poszliśmy do teatru, a potem wróciliśmy do domu przez stary park. Było zimno i padał deszcz.",
+    "Eilen illalla menimme teatteriin ja sen jälkeen kävelimme kotiin vanhan puiston läpi. Oli kylmä ja satoi vettä.",
+    "Dün akşam tiyatroya gittik ve sonra eski parkın içinden eve yürüdük. Hava soğuktu ve yağmur yağıyordu.",
+    "Ieri sera siamo andati a teatro e poi siamo tornati a casa attraverso il vecchio parco. Faceva freddo e pioveva.",
+    "Tegnap este színházba mentünk, aztán a régi parkon keresztül sétáltunk haza. Hideg volt és esett az eső.",
+    "Tối qua chúng tôi đi xem kịch rồi đi bộ về nhà qua công viên cũ. Trời lạnh và mưa.",
+    "QmFzZTY0IGlzIGEgZ3JvdXAgb2YgYmluYXJ5LXRvLXRleHQgZW5jb2Rpbmcgc2NoZW1lcw",
+]
+
+
+def test_short_texts_are_kept_in_learned_languages_only(spark, small, texts):
+    docs = spark.read.parquet(f"{small}/documents.parquet")
+    model = language.fit(docs.where("doc_id % 4 != 2"))
+    assert language.nearest(OTHER_TEXTS, model)[2].all()
+    for length in (25, 50, 100, 200):
+        cut = [t[:length] for i, t in texts.items() if i % 4 == 2 and len(t) >= length]
+        assert language.nearest(cut, model)[2].mean() <= 0.01
+
+
 @pytest.mark.parametrize("operator, label", [(quality, "quality"), (toxicity, "toxic")])
 def test_scores_of_odd_rows(spark, odd_docs, no_docs, operator, label):
     from pyspark.sql import functions as F

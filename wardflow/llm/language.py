@@ -3,8 +3,8 @@
 A text becomes a vector of its character 1- to 3-grams, hashed into a fixed
 number of places, weighted by TF-IDF and scaled to length one.  Training groups
 each language's vectors into clusters.  A text gets the language of the centroid
-with the highest cosine, and is rejected when it lies much further from that
-centroid than the training texts do.
+with the highest cosine, and is rejected when it lies further from it than nearly
+all training texts of that language do when they are cut to as few different n-grams.
 """
 
 from __future__ import annotations
@@ -31,15 +31,20 @@ SAMPLE_PER_LANGUAGE = 1_500
 STEP = 1 << 20
 # Share of a language's texts that a cluster has at least.
 LEAST_MEMBERS = 0.05
-# A text is rejected below this share of the cosine that nearly all of a centroid's training texts reach.
-REJECT_BELOW = 0.25
+# Characters that training texts are cut to, to learn how near short texts come to their centroids.
+CUTS = (4, 8, 16, 32, 64, 128)
+# Texts are told apart by the power of two of their different n-grams, up to this one (some hundred characters).
+# Beyond, the limit stays the same, so that long texts on other subjects than the training texts are kept.
+TOP_SIZE = 6
+# A text is rejected below this share of the cosine that 99 % of its language's training texts of its size reach.
+REJECT_BELOW = 0.7
 
 UNKNOWN = "und"
 
 
 @dataclass
 class Centroids:
-    """A fitted model: one row of ``vectors`` and one ``floor`` of the cosine per centroid."""
+    """A fitted model: one row of ``vectors`` and of ``floors`` per centroid, these being a cosine for each size of text."""
 
     idf: np.ndarray
     vectors: np.ndarray
@@ -79,11 +84,8 @@ def _scaled(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
 
 
-def _cluster(vectors: np.ndarray, clusters: int) -> tuple[np.ndarray, np.ndarray]:
-    """Centroids of length one and, for each, a cosine that nearly all its members reach.
-
-    Clusters of a few outliers are left out.
-    """
+def _cluster(vectors: np.ndarray, clusters: int) -> np.ndarray:
+    """Centroids of length one; clusters of a few outliers are left out."""
     # Start from texts spread evenly between the least and the most typical one.
     order = np.argsort(vectors @ vectors.mean(axis=0))
     count = min(clusters, len(vectors))
@@ -94,11 +96,26 @@ def _cluster(vectors: np.ndarray, clusters: int) -> tuple[np.ndarray, np.ndarray
         sizes = np.linalg.norm(sums, axis=1, keepdims=True)
         centroids = np.where(sizes > 0, sums / np.maximum(sizes, 1e-12), centroids)
     members = np.bincount((vectors @ centroids.T).argmax(axis=1), minlength=count)
-    centroids = centroids[members >= LEAST_MEMBERS * len(vectors)].astype(np.float32)
-    cosines = vectors @ centroids.T
-    own, best = cosines.argmax(axis=1), cosines.max(axis=1)
-    low = np.quantile(best, 0.01)
-    return centroids, np.array([np.quantile(best[own == k], 0.01) if (own == k).any() else low for k in range(len(centroids))], np.float32)
+    return centroids[members >= LEAST_MEMBERS * len(vectors)].astype(np.float32)
+
+
+def _sizes(counts: np.ndarray) -> np.ndarray:
+    return np.log2(np.maximum((counts > 0).sum(axis=1), 1)).astype(int).clip(max=TOP_SIZE)
+
+
+def _floors(texts: list[str], idf: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    """For each size of text the cosine that nearly all of these texts reach, whole or cut."""
+    sizes, cosines = [], []
+    for cut in (*CUTS, None):
+        counts = np.stack([gram_counts(t[:cut]) for t in texts])
+        counts = counts[counts.any(axis=1)]
+        sizes.append(_sizes(counts))
+        cosines.append((_scaled(counts, idf) @ centroids.T).max(axis=1))
+    size, cosine = np.concatenate(sizes), np.concatenate(cosines)
+    floors = np.zeros(TOP_SIZE + 1, np.float32)
+    for k in range(len(floors)):
+        floors[k] = np.quantile(cosine[size == k], 0.01) if (size == k).any() else floors[max(k - 1, 0)]
+    return floors
 
 
 def fit(labelled: DataFrame, sample: int = SAMPLE_PER_LANGUAGE, clusters: int = CLUSTERS) -> Centroids:
@@ -127,15 +144,17 @@ def fit(labelled: DataFrame, sample: int = SAMPLE_PER_LANGUAGE, clusters: int =
 
     def clustered(table: pa.Table) -> pa.Table:
         counts = counts_of(table)
-        vectors, floors = _cluster(_scaled(counts, idf), clusters) if len(counts) else (np.zeros((0, PLACES)), [])
-        row = {"lang": [table.column("lang")[0].as_py()] * len(floors), "floor": list(floors), "vector": list(vectors)}
-        return pa.table(row, schema=pa.schema({"lang": pa.string(), "floor": pa.float32(), "vector": pa.list_(pa.float32())}))
+        vectors = _cluster(_scaled(counts, idf), clusters) if len(counts) else np.zeros((0, PLACES), np.float32)
+        floors = _floors(table.column("text").to_pylist(), idf, vectors) if len(vectors) else []
+        row = {"lang": [table.column("lang")[0].as_py()] * len(vectors), "floors": [floors] * len(vectors), "vector": list(vectors)}
+        numbers = pa.list_(pa.float32())
+        return pa.table(row, schema=pa.schema({"lang": pa.string(), "floors": numbers, "vector": numbers}))
 
-    found = sorted(by_language.applyInArrow(clustered, "lang string, floor float, vector array<float>").collect())
+    found = sorted(by_language.applyInArrow(clustered, "lang string, floors array<float>, vector array<float>").collect())
     return Centroids(
         idf,
         np.array([r.vector for r in found], np.float32).reshape(-1, PLACES),
-        np.array([r.floor for r in found], np.float32),
+        np.array([r.floors for r in found], np.float32).reshape(-1, TOP_SIZE + 1),
         [r.lang for r in found],
     )
 
@@ -150,7 +169,7 @@ def nearest(texts: list[str], model: Centroids) -> tuple[list[str], np.ndarray,
         best, score = cosines.argmax(axis=1), np.clip(cosines.max(axis=1), 0, 1).astype(float)
         languages += [model.languages[k] if u else UNKNOWN for k, u in zip(best, usable)]
         scores.append(score)
-        far = score < REJECT_BELOW * model.floors[best] if usable.any() else ~usable
+        far = score < REJECT_BELOW * model.floors[best, _sizes(counts)] if usable.any() else ~usable
         rejected.append(~usable | far)
     return languages, np.concatenate(scores), np.concatenate(rejected)
 
