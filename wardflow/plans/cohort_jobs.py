@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.functions.keys import basename, patient_id_from_path
-from wardflow.operators import cohort, events, linkage, profile, splits
+from wardflow.operators import cohort, events, linkage, profile, splits, vitals
 from wardflow.session import new_output_path
 from wardflow.sources.tables import read_table
 
@@ -137,6 +137,14 @@ def cohort_item_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.item_coverage(_cohort(spark, tables_dir), *events)
 
 
+def cohort_vitals_series(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Hourly vital signs of each cohort admission's first day, written as a Parquet table and read back."""
+    series = vitals.hourly_vitals(_cohort(spark, tables_dir), read_table(spark, tables_dir, "chart_events"))
+    output = output or new_output_path(spark, "cohort_vitals_series")
+    series.write.mode("errorifexists").parquet(output)
+    return spark.read.parquet(output)
+
+
 def enriched_cohort(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """The 24-hour first-admission cohort with every prescription and linked
     lab event attached, written as a Parquet table and read back."""

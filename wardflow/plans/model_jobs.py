@@ -6,8 +6,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.operators import metrics
-from wardflow.plans import experiments, panel_jobs
+from wardflow.operators import metrics, splits, vitals
+from wardflow.plans import cohort_jobs, experiments, panel_jobs
 from wardflow.plans.stages import SeriesFeaturizer
 from wardflow.session import checkpointed, new_output_path
 from wardflow.sources.tables import read_table
@@ -17,13 +17,13 @@ def _n_channels(utterances: DataFrame) -> int:
     return int(utterances.agg(F.max(F.size("channels"))).first()[0] or 0)
 
 
-def _reported(predictions: DataFrame, report_dir: str) -> DataFrame:
+def _reported(predictions: DataFrame, report_dir: str, label: str = "label") -> DataFrame:
     """The test predictions, written under ``report_dir`` with their ``accuracy``
     and per-class ``report`` beside them, and read back."""
     spark = predictions.sparkSession
     predictions.write.parquet(f"{report_dir}/predictions")
     rows = spark.read.parquet(f"{report_dir}/predictions")
-    classes = {"label": "label", "prediction": "predicted"}
+    classes = {label: "label", "prediction": "predicted"}
     pairs = rows.select(F.lit("test").alias("run_id"), *(F.col(c).cast("string").alias(n) for c, n in classes.items()))
     metrics.accuracy(pairs).write.parquet(f"{report_dir}/accuracy")
     metrics.classification_report(pairs).write.parquet(f"{report_dir}/report")
@@ -117,3 +117,25 @@ def staged_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
         panel_jobs.kfold_assign(spark, tables_dir),
     )
     return predictions
+
+
+def mortality_prediction_experiment(
+    spark: SparkSession, tables_dir: str, model_path: str | None = None, report_dir: str | None = None
+) -> DataFrame:
+    """Probability of death in hospital for held-out cohort admissions, from the vital signs of their first day.
+
+    A fifth of the admissions is held out, with the same share of deaths.  The
+    fitted pipeline is saved, and so are accuracy and per-class scores.
+    """
+    series = cohort_jobs.cohort_vitals_series(spark, tables_dir)
+    rows, features = vitals.series_summary(series)
+    rows = checkpointed(rows)
+    split = splits.stratified_split(rows.select("hadm_id", "died"), "hadm_id", "died", seed=experiments.SEED)
+    data = rows.join(split.select("hadm_id", "split"), "hadm_id")
+    model = experiments.fit_outcome_model(data.where("split = 'train'"), features, "died")
+    model.write().save(model_path or new_output_path(spark, "mortality_model"))
+    scored = model.transform(data.where("split = 'test'")).select(
+        "hadm_id", "died", vector_to_array("probability")[1].alias("death_probability"),
+        F.col("prediction_index").cast("int").alias("prediction"),
+    )
+    return _reported(scored, report_dir or new_output_path(spark, "mortality_report"), label="died")
