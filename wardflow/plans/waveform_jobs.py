@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.functions.keys import patient_id_from_path
-from wardflow.operators import profile
+from wardflow.operators import profile, recordings
 from wardflow.plans.cohort_jobs import diagnosis_prevalence, stays_patients
 from wardflow.session import new_output_path
 from wardflow.sources import waveforms
@@ -71,8 +71,19 @@ def link_records_to_patients(spark: SparkSession, tables_dir: str, report_dir: s
 def recording_stays(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ICU stay during which each multi-segment recording began, or else the patient's nearest one."""
     day = F.regexp_replace("base_date", r"^(\d+)/(\d+)/(\d+)$", "$3-$2-$1")
-    recordings = waveform_header_scan(spark, tables_dir).where("n_seg is not null").select(
+    # A header that lacks its rate or length is a recording too.
+    begun = waveforms.parse_headers(_files(spark, tables_dir)).where("n_seg is not null").select(
         "path", patient_id_from_path("path").alias("subject_id"),
         F.concat(day, F.lit(" "), "base_time").try_cast("timestamp_ntz").alias("started"),
     )
-    return profile.nearest_stays(recordings, read_table(spark, tables_dir, "icustays"))
+    return profile.nearest_stays(begun, read_table(spark, tables_dir, "icustays"))
+
+
+def waveform_archive_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The state of every archive file: unreadable headers, and missing, short or unused files."""
+    return recordings.audit_archive(_files(spark, tables_dir))
+
+
+def waveform_record_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every multi-segment recording as one continuous per-second series per signal."""
+    return recordings.recording_timeline(_files(spark, tables_dir))
