@@ -56,6 +56,23 @@ def vitals_random_search_experiment(spark: SparkSession, tables_dir: str, model_
     )
 
 
+def kernel_search_experiment(
+    spark: SparkSession, tables_dir: str, model_path: str | None = None, report_dir: str | None = None
+) -> DataFrame:
+    """Four settings of the convolution kernels scored by 3-fold cross-validation, the best refitted and tested.
+
+    The refitted pipeline is saved, and so are the best model's test
+    predictions with their accuracy and per-class scores.
+    """
+    settings, predictions = experiments.kernel_search(
+        checkpointed(panel_jobs.nest_panel(spark, tables_dir)), panel_jobs.VITALS,
+        panel_jobs.stratified_split(spark, tables_dir), panel_jobs.kfold_assign(spark, tables_dir),
+        model_path or new_output_path(spark, "kernel_search_model"),
+    )
+    _reported(predictions, report_dir or new_output_path(spark, "kernel_search_report"))
+    return settings
+
+
 def utterance_shared_padding_experiment(
     spark: SparkSession, tables_dir: str, report_dir: str | None = None
 ) -> DataFrame:
