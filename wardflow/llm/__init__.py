@@ -13,4 +13,10 @@ Each module holds one operator on a DataFrame of documents (``doc_id``,
   exact_copies    groups of identical texts
   near_copies     groups of near-identical texts
   token_files     token ids as Parquet files for selective reads
+  spellings       frequent words grouped with their spelling variants
+
+Two take a table of conversations (``conv_id``, ``turn``, ``role``, ``text``).
+
+  prefix_trie     conversations that share their first turns
+  chat            conversations as tokens with a loss mask
 """
