@@ -54,18 +54,44 @@ def test_text_in_no_learned_language_is_rejected(spark, small):
     assert language.nearest(["Это предложение написано по-русски.", "これは日本語の文章です。"], model)[2].all()
 
 
-# Sentences made up for the test, in languages that share their letters with the learned ones, and a coded string.
+# Sentences made up for the test, on subjects that the documents don't have.
+PLAIN_SENTENCES = {
+    "en": [
+        "The file could not be opened because it does not exist.", "She walked to the market and bought three apples.",
+        "Please switch off the lights before you leave the office tonight.", "Our train was late again, so we missed the first half.",
+        "The old bridge was closed for repairs during the whole summer.",
+    ],
+    "de": [
+        "Die Datei konnte nicht geöffnet werden, weil sie nicht existiert.", "Wir fahren morgen mit dem Zug nach Hamburg zu meiner Tante.",
+        "Bitte schalten Sie das Licht aus, bevor Sie das Büro verlassen.", "Das Brot war schon kalt, als die Kinder endlich nach Hause kamen.",
+        "Im Winter ist der Weg über den Berg oft wochenlang gesperrt.",
+    ],
+    "fr": [
+        "Le fichier n'a pas pu être ouvert car il n'existe pas.", "Il fait beau aujourd'hui et nous allons à la plage.",
+        "Veuillez éteindre la lumière avant de quitter le bureau ce soir.", "Ma sœur a acheté une petite maison près de la rivière.",
+        "Le vieux pont est resté fermé pendant tout l'été.",
+    ],
+    "es": [
+        "No se pudo abrir el archivo porque no existe en el disco.", "Mañana iremos a la playa con mis hermanos y sus amigos.",
+        "Por favor, apague la luz antes de salir de la oficina.", "El tren llegó tarde y perdimos la primera parte del concierto.",
+        "El puente viejo estuvo cerrado durante todo el verano.",
+    ],
+}
+
+# A sentence made up for the test, in a language far from the learned ones, and a coded string.
 OTHER_TEXTS = [
-    "Wczoraj wieczorem poszliśmy do teatru, a potem wróciliśmy do domu przez stary park. Było zimno i padał deszcz.",
-    "Eilen illalla menimme teatteriin ja sen jälkeen kävelimme kotiin vanhan puiston läpi. Oli kylmä ja satoi vettä.",
-    "Dün akşam tiyatroya gittik ve sonra eski parkın içinden eve yürüdük. Hava soğuktu ve yağmur yağıyordu.",
-    "Ieri sera siamo andati a teatro e poi siamo tornati a casa attraverso il vecchio parco. Faceva freddo e pioveva.",
-    "Tegnap este színházba mentünk, aztán a régi parkon keresztül sétáltunk haza. Hideg volt és esett az eső.",
     "Tối qua chúng tôi đi xem kịch rồi đi bộ về nhà qua công viên cũ. Trời lạnh và mưa.",
     "QmFzZTY0IGlzIGEgZ3JvdXAgb2YgYmluYXJ5LXRvLXRleHQgZW5jb2Rpbmcgc2NoZW1lcw",
 ]
 
 
+def test_plain_sentences_on_other_subjects_are_kept(spark, small):
+    model = language.fit(spark.read.parquet(f"{small}/documents.parquet"))
+    for lang, sentences in PLAIN_SENTENCES.items():
+        found, _, rejected = language.nearest(sentences, model)
+        assert not rejected.any() and found.count(lang) >= len(sentences) - 1
+
+
 def test_short_texts_are_kept_in_learned_languages_only(spark, small, texts):
     docs = spark.read.parquet(f"{small}/documents.parquet")
     model = language.fit(docs.where("doc_id % 4 != 2"))

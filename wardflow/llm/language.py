@@ -3,8 +3,9 @@
 A text becomes a vector of its character 1- to 3-grams, hashed into a fixed
 number of places, weighted by TF-IDF and scaled to length one.  Training groups
 each language's vectors into clusters.  A text gets the language of the centroid
-with the highest cosine, and is rejected when it lies further from it than nearly
-all training texts of that language do when they are cut to as few different n-grams.
+with the highest cosine.  It is rejected when it lies far beyond where that
+language's training texts lie that are cut to as few different n-grams.  Texts on
+other subjects than theirs lie further off too, so the limit leaves them room.
 """
 
 from __future__ import annotations
@@ -37,7 +38,8 @@ CUTS = (4, 8, 16, 32, 64, 128)
 # Beyond, the limit stays the same, so that long texts on other subjects than the training texts are kept.
 TOP_SIZE = 6
 # A text is rejected below this share of the cosine that 99 % of its language's training texts of its size reach.
-REJECT_BELOW = 0.7
+# Plain sentences on subjects absent from training reach it; most in unrelated languages don't.
+REJECT_BELOW = 0.45
 
 UNKNOWN = "und"
 
