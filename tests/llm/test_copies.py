@@ -241,3 +241,21 @@ def test_fingerprints_of_odd_rows(odd_docs, no_docs):
     assert len(rows) == len(ODD_ROWS)
     assert {r.fingerprint for r in rows if r.doc_id in (2, 3, 4)} == {""}
     assert fingerprints.compare_with_edits(no_docs).count() == 0
+
+
+def test_fingerprint_of_a_union_is_the_union(spark):
+    draw = random.Random(2)
+    # Passages of made-up words; joined by what no word can match, they share no shingle across the join.
+    passages = [[f"w{draw.randrange(10**6)}" for _ in range(draw.randint(5, 12))] for _ in range(200)]
+    whole = [w for p in passages for w in p]
+    rows = spark.createDataFrame([(" ".join(p),) for p in [*passages, whole]], "text string")
+    *parts, union = [set(r[0]) for r in rows.coalesce(1).select(fingerprints.fingerprint("text")).collect()]
+    assert all(p <= union for p in parts) and any(not p for p in parts)
+
+
+@pytest.mark.parametrize("spread", [1, 7, 2**40 + 1, 2**55 - 5])
+def test_next_document_with_any_ids(spark, spread):
+    ids = [(i - 60) * spread for i in range(120)]
+    docs = spark.createDataFrame([(i, f"text {i}") for i in ids], "doc_id long, text string").repartition(4)
+    rows = {r.doc_id: r.next_text for r in fingerprints.with_next_text(docs).collect()}
+    assert rows == {i: f"text {j}" for i, j in zip(ids, [*ids[1:], ids[0]])}

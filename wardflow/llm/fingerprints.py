@@ -15,9 +15,10 @@ SHINGLE_WORDS = 5
 # One in so many shingle hashes is kept.
 SCALE = 4
 
-# Neighbouring documents are found in blocks of doc_ids, and neighbouring blocks in zones.
-BLOCK_IDS = 128
-ZONE_BLOCKS = 4_096
+# Neighbouring documents are found in blocks of doc_ids that agree above this many bits, neighbouring blocks
+# in zones of blocks that agree above some more bits, and so on until all ids are covered.
+BLOCK_BITS = 7
+ZONE_BITS = 12
 
 _LOWEST_HASH = -(1 << 31)
 _LOWEST_ID = -(1 << 63)
@@ -33,8 +34,7 @@ def fingerprint(text: Column, scale: int = SCALE, words: int = SHINGLE_WORDS) ->
 
     Words are what stands between white space, in lower case.  A text with fewer
     than ``words`` words is one shingle; one without words, or null, has none.
-    When no hash lies below the bound, the lowest is kept, so that every text
-    with words can be compared.
+    A short text may have no hash below the bound; it cannot be compared then.
     """
     parts = F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[\x09-\x0D\x20]+"), lambda w: w != "")
     bound = _LOWEST_HASH + (1 << 32) // scale
@@ -44,8 +44,7 @@ def fingerprint(text: Column, scale: int = SCALE, words: int = SHINGLE_WORDS) ->
         return F.transform(starts, lambda i: F.shiftright(F.xxhash64(F.slice(h, i, words)), 32).cast("int"))
 
     def kept(every: Column) -> Column:
-        low = F.filter(every, lambda x: x < bound)
-        return F.when(F.size(low) > 0, F.array_sort(F.array_distinct(low))).otherwise(F.array(F.array_min(every)))
+        return F.array_sort(F.array_distinct(F.filter(every, lambda x: x < bound)))
 
     hashes = _let(F.transform(parts, lambda w: F.xxhash64(w)), lambda h: F.when(F.size(h) > 0, _let(all_hashes(h), kept)))
     return F.coalesce(hashes, F.array().cast("array<int>"))
@@ -57,11 +56,26 @@ def as_text(hashes: Column) -> Column:
 
 
 def containment(a: Column, b: Column) -> Column:
-    """Estimated share of the smaller text's shingles that the other has too, 0 to 1; two texts without words: 1."""
+    """Estimated share of the smaller text's shingles that the other has too, 0 to 1; null if a fingerprint is empty."""
     smaller = F.least(F.size(a), F.size(b))
-    return F.when(smaller > 0, F.size(F.array_intersect(a, b)) / smaller).otherwise(
-        (F.size(a) == F.size(b)).cast("double")
-    )
+    return F.when(smaller > 0, F.size(F.array_intersect(a, b)) / smaller)
+
+
+def _up_to(groups: DataFrame, bits: int) -> DataFrame:
+    """For each ``key`` the ``last`` of the one before it, and for the first key that of the last one.
+
+    Keys have ``bits`` bits.  They are compared within zones, and zones in the
+    same way, so no window holds more than ``2 ** ZONE_BITS`` rows.
+    """
+    if bits <= ZONE_BITS:
+        in_order = Window.orderBy("key")
+        everything = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        return groups.select("key", F.coalesce(F.lag("last").over(in_order), F.last("last").over(everything)).alias("up_to"))
+    zoned = groups.withColumn("zone", F.shiftright("key", ZONE_BITS))
+    zones = zoned.groupBy(F.col("zone").alias("key")).agg(F.max("last").alias("last"))
+    before = F.lag("last").over(Window.partitionBy("zone").orderBy("key"))
+    above = _up_to(zones, bits - ZONE_BITS).select(F.col("key").alias("zone"), "up_to")
+    return zoned.withColumn("before", before).join(above, "zone").select("key", F.coalesce("before", "up_to").alias("up_to"))
 
 
 def with_next_text(texts: DataFrame) -> DataFrame:
@@ -71,17 +85,10 @@ def with_next_text(texts: DataFrame) -> DataFrame:
     the first.  Null ids come first, and rows that repeat an id follow one
     another in the order of their texts.
     """
-    block = F.floor(F.coalesce("doc_id", F.lit(_LOWEST_ID)) / F.lit(BLOCK_IDS)).alias("block")
+    block = F.shiftright(F.coalesce(F.col("doc_id").cast("long"), F.lit(_LOWEST_ID)), BLOCK_BITS).alias("block")
     rows = texts.select("doc_id", "text", block)
-    blocks = rows.select("block").distinct().withColumn("zone", F.floor(F.col("block") / F.lit(ZONE_BLOCKS)))
-    # One row per half a million ids, so these windows are over a short table.
-    everything = Window.orderBy("zone").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    zones = blocks.groupBy("zone").agg(F.max("block").alias("last_block")).select(
-        "zone",
-        F.coalesce(F.lag("last_block").over(Window.orderBy("zone")), F.last("last_block").over(everything)).alias("up_to"),
-    )
-    before = F.lag("block").over(Window.partitionBy("zone").orderBy("block"))
-    hosts = blocks.withColumn("before", before).join(zones, "zone").select("block", F.coalesce("before", "up_to").alias("host"))
+    blocks = rows.select("block").distinct().select(F.col("block").alias("key"), F.col("block").alias("last"))
+    hosts = _up_to(blocks, 64 - BLOCK_BITS).select(F.col("key").alias("block"), F.col("up_to").alias("host"))
     # The first document of a block is also a guest at the end of the block before it.
     firsts = rows.groupBy("block").agg(F.min(F.struct("doc_id", "text")).alias("first"))
     guests = firsts.join(hosts, "block").select("first.*", F.col("host").alias("block"), F.lit(True).alias("guest"))
@@ -97,22 +104,28 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     The edited copy has the last half of its characters replaced by the first
     characters of the next document.  Returns one row per input row: ``doc_id``,
     ``n_chars``, ``edited_sha256``, ``fingerprint``, ``edited_fingerprint``,
-    ``near_edited`` and ``near_next``.  Null texts count as empty, and other
-    columns are ignored.
+    ``near_edited``, ``near_next`` and ``estimated``.  The last is false if one of
+    the three fingerprints is empty, because its text is short; a likeness to or
+    of such a text is 1 if both texts are equal, else 0.  Null texts count as
+    empty, and other columns are ignored.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     followed = with_next_text(texts)
     half = F.floor(F.char_length("text") / 2).cast("int")
     edited = followed.select(
         "doc_id", F.char_length("text").cast("long").alias("n_chars"), "hashes", "next_hashes",
+        (F.col("text") == F.col("next_text")).cast("double").alias("same_next"), F.sha2("text", 256).alias("text_sha256"),
         F.concat(
             F.substring("text", F.lit(1), F.char_length("text") - half), F.substring("next_text", F.lit(1), half)
         ).alias("edited"),
     )
     marked = edited.withColumn("edited_hashes", fingerprint(F.col("edited")))
+    edited_sha256 = F.sha2("edited", 256)
+    same_edited = (F.col("text_sha256") == edited_sha256).cast("double")
     return marked.select(
-        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
+        "doc_id", "n_chars", edited_sha256.alias("edited_sha256"),
         as_text(F.col("hashes")).alias("fingerprint"), as_text(F.col("edited_hashes")).alias("edited_fingerprint"),
-        containment(F.col("hashes"), F.col("edited_hashes")).alias("near_edited"),
-        containment(F.col("hashes"), F.col("next_hashes")).alias("near_next"),
+        F.coalesce(containment(F.col("hashes"), F.col("edited_hashes")), same_edited).alias("near_edited"),
+        F.coalesce(containment(F.col("hashes"), F.col("next_hashes")), "same_next").alias("near_next"),
+        (F.least(*[F.size(h) for h in ("hashes", "edited_hashes", "next_hashes")]) > 0).alias("estimated"),
     )
