@@ -5,8 +5,10 @@ import tempfile
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
-from wardflow.operators.linkage import fanout_join, left_join_events
+from wardflow.operators.cohort import first_admissions_min_stay
+from wardflow.operators.linkage import cohort_full_record, fanout_join, left_join_events
 from wardflow.plans import cohort_jobs
 from wardflow.plans.sql import sql_text
 
@@ -35,6 +37,15 @@ def test_full_record_matches_reference_sql(spark, data_root, scale):
     assert (extra, missing) == (0, 0)
 
 
+def test_full_record_in_small_pieces(spark, data_root):
+    tables = [spark.read.parquet(f"{data_root}/sf0.001/{t}.parquet") for t in SOURCES]
+    cohort = first_admissions_min_stay(tables[0])
+    whole, cut = (cohort_full_record(cohort, *tables[1:], rows_per_piece=n) for n in (10**9, 500))
+    assert whole.count() == cut.count() > 0 and whole.exceptAll(cut).isEmpty()
+    sizes = cut.groupBy(F.spark_partition_id()).count().collect()
+    assert max(r["count"] for r in sizes) < 0.5 * sum(r["count"] for r in sizes)
+
+
 def _rows(df):
     return sorted((tuple(r) for r in df.collect()), key=lambda r: tuple((v is None, v or 0) for v in r))
 
@@ -60,8 +71,6 @@ def test_fanout_left_join_keeps_unmatched_rows(spark):
 
 
 def test_fanout_join_spreads_a_hot_key_over_tasks(spark):
-    from pyspark.sql import functions as F
-
     # Key 0 owns 200 x 5000 = 1,000,000 of the 1,000,990 output rows.
     left = spark.range(0, 300).select(F.when(F.col("id") < 200, 0).otherwise(F.col("id") - 199).alias("k"), F.col("id").alias("a"))
     right = spark.range(0, 6000).select(F.when(F.col("id") < 5000, 0).otherwise((F.col("id") - 5000) % 99 + 1).alias("k"), F.col("id").alias("b"))

@@ -88,3 +88,12 @@ def running_total(df: DataFrame, order_col: str, weight_col: str | None = None,
     weight = None if weight_col is None else F.col(weight_col)
     bucket = F.floor((F.col(order_col) - F.pmod(F.col(order_col), F.lit(width))) / F.lit(width))
     return _ranked_within_buckets(df, [], bucket, [F.col(order_col)], weight)
+
+
+def rank_by_time(df: DataFrame, groups: list[str], time: str, *ties: str) -> DataFrame:
+    """Add ``_rank`` (0 .. n-1 within each group) in order of ``time``, null first, and then ``ties``; and ``_group_total``.
+
+    Each day of a group is ranked on its own, so a group with very many rows is spread over tasks.
+    """
+    day = F.coalesce(F.unix_date(F.to_date(time)), F.lit(-(1 << 31)))
+    return _ranked_within_buckets(df, groups, day, [F.col(c) for c in (time, *ties)], None)
