@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.functions.keys import basename, patient_id_from_path
-from wardflow.operators import cohort, events, linkage, profile, splits, vitals
+from wardflow.operators import cohort, events, linkage, profile, sequences, splits, vitals
 from wardflow.session import new_output_path
 from wardflow.sources.tables import read_table
 
@@ -145,6 +145,22 @@ def cohort_vitals_series(spark: SparkSession, tables_dir: str, output: str | Non
     return spark.read.parquet(output)
 
 
+def cohort_event_sequences(
+    spark: SparkSession, tables_dir: str, piece_size: int = sequences.PIECE_SIZE, output: str | None = None
+) -> DataFrame:
+    """Each cohort admission's events of all tables in one time-ordered sequence, written in pieces and read back."""
+    tables = [read_table(spark, tables_dir, t) for t in ("prescriptions", "lab_events", "chart_events")]
+    pieces = sequences.event_sequences(_cohort(spark, tables_dir), *tables, piece_size=piece_size)
+    output = output or new_output_path(spark, "cohort_event_sequences")
+    pieces.write.mode("errorifexists").parquet(output)
+    return spark.read.parquet(output)
+
+
+def mortality_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Survival in hospital by time since admission, for each admission type of the cohort."""
+    return sequences.survival_curve(_cohort(spark, tables_dir))
+
+
 def enriched_cohort(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """The 24-hour first-admission cohort with every prescription and linked
     lab event attached, written as a Parquet table and read back."""
