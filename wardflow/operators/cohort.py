@@ -98,22 +98,30 @@ def first_admissions_min_stay(admissions: DataFrame, min_hours: float = DEFAULT_
     return first_admissions(admissions).filter(F.col("stay_hours") >= F.lit(float(min_hours)))
 
 
-def mortality_funnel(admissions: DataFrame, min_hours: float = DEFAULT_MIN_HOURS) -> DataFrame:
-    """Admissions, patients, deceased patients and mortality at three stages.
-
-    One pass: a per-patient aggregate (distinct admissions, any death, and the
-    earliest admission as a struct) followed by one global aggregate, then the
-    three stage rows are unstacked from that single row.
-    """
+def patient_outcomes(admissions: DataFrame, count: Column) -> DataFrame:
+    """Per patient: ``admissions`` (as ``count`` counts them), ``died_any``, and the earliest admission as the struct ``first``."""
     stays = with_stay(admissions).select(
         "subject_id", "hadm_id", "admittime", "stay_hours",
         F.col("deathtime").isNotNull().alias("died"),
     )
-    per_patient = stays.groupBy("subject_id").agg(
-        F.count_distinct("hadm_id").alias("admissions"),
+    return stays.groupBy("subject_id").agg(
+        count.alias("admissions"),
         F.max("died").alias("died_any"),
         _earliest(["admittime", "hadm_id", "stay_hours", "died"]).alias("first"),
     )
+
+
+def mortality_funnel(admissions: DataFrame, min_hours: float = DEFAULT_MIN_HOURS) -> DataFrame:
+    """Admissions, patients, deceased patients and mortality at three stages.
+
+    One pass: a per-patient aggregate (distinct admissions, any death, and the
+    earliest admission as a struct) followed by one global aggregate.
+    """
+    return funnel_stages(patient_outcomes(admissions, F.count_distinct("hadm_id")), min_hours)
+
+
+def funnel_stages(per_patient: DataFrame, min_hours: float = DEFAULT_MIN_HOURS) -> DataFrame:
+    """The funnel's three rows from ``patient_outcomes``, unstacked from a single row of totals."""
     long_enough = F.col("first.stay_hours") >= F.lit(float(min_hours))
     totals = per_patient.agg(
         F.coalesce(F.sum("admissions"), F.lit(0)).alias("all_admissions"),
