@@ -8,6 +8,7 @@ import pytest
 
 from tests.conftest import assert_same_rows, normalize, rows_of
 from wardflow.operators import recordings
+from wardflow.operators.cohort import first_admissions_min_stay
 from wardflow.plans import waveform_jobs
 from wardflow.sources import waveforms
 
@@ -119,3 +120,32 @@ def test_data_files_are_not_shuffled_to_their_headers(spark, data_root):
     plan = waveforms.decode_signals(files)._jdf.queryExecution().executedPlan().toString()
     shuffled = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "content" in line]
     assert "BroadcastHashJoin" in plan and not shuffled
+
+
+def test_minutes_of_admissions_equal_a_plain_loop(spark, data_root):
+    tables_dir = f"{data_root}/sf0.01"
+    files = spark.read.parquet(f"{tables_dir}/stay_wave_files.parquet")
+    cohort = {r.hadm_id: r for r in first_admissions_min_stay(spark.read.parquet(f"{tables_dir}/admissions.parquet")).collect()}
+    stays = {r.path: r for r in waveform_jobs._nearest_stays(spark, tables_dir, files).where("hours_apart = 0").collect()}
+    samples, values = defaultdict(list), defaultdict(list)
+    for r in waveforms.decode_signals(files).where("value is not null").collect():
+        samples[r.path].append((r.channel or f"signal {r.channel_index}", r.t, r.value))
+    for head in waveforms.header_catalog(files).where("n_seg is not null").collect():
+        stay, start = stays.get(head.path), 0
+        if stay is None or stay.hadm_id not in cohort:
+            continue
+        since = (stay.started - cohort[stay.hadm_id].admittime).total_seconds()
+        for segment in head.segments:
+            for channel, t, value in samples.get(f"{head.path.rsplit('/', 1)[0]}/{segment.name}", []):
+                minute = math.floor((since + (start + t) / head.fs) / 60)
+                if 0 <= minute < 1440:
+                    values[stay.hadm_id, channel, minute].append(value)
+            start += segment.length
+    want = []
+    for hadm_id, channel in {k[:2] for k in values}:
+        died = int(cohort[hadm_id].deathtime is not None)
+        for minute in range(1440):
+            found = values.get((hadm_id, channel, minute), [])
+            want.append((hadm_id, channel, minute, len(found), sum(found) / len(found) if found else None, died))
+    assert want
+    assert_same_rows(rows_of(waveform_jobs.cohort_waveform_series(spark, tables_dir).collect()), rows_of(want))

@@ -92,6 +92,35 @@ def audit_archive(files: DataFrame) -> DataFrame:
     return state.select("path", status.alias("status"), "missing_files")
 
 
+def _segments(heads: DataFrame) -> DataFrame:
+    """The segments of multi-segment recordings, with the sample number at which each starts and the seconds of the whole."""
+    order = Window.partitionBy("path").orderBy("place")
+    whole = Window.partitionBy("path")
+    return heads.where("n_seg is not null and fs > 0").select("path", "fs", F.posexplode("segments").alias("place", "segment")).select(
+        "path", "fs", waveforms.beside(F.col("path"), F.col("segment.name")).alias("record"),
+        F.coalesce(F.sum("segment.length").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("start"),
+        F.ceil(F.sum("segment.length").over(whole) / F.col("fs")).alias("seconds"),
+    )
+
+
+def _signal_name() -> Column:
+    """The name of a signal, or else its place."""
+    return F.coalesce("channel", F.concat(F.lit("signal "), "channel_index"))
+
+
+def _placed_samples(files: DataFrame, heads: DataFrame, segments: DataFrame) -> DataFrame:
+    """Every sample of the ``segments``, with ``elapsed``, the seconds since its recording began.
+
+    The few segment rows come to the decoded samples, which stay where they are.
+    """
+    header_bytes, _ = waveforms.header_sizes(files)
+    samples = waveforms.decode_signals(files, heads=heads).withColumnRenamed("path", "record").drop("record_name", "units")
+    return samples.join(waveforms.small_side(segments, header_bytes), "record").select(
+        *[c for c in segments.columns if c not in ("record", "start", "fs")], _signal_name().alias("channel"),
+        ((F.col("start") + F.col("t")) / F.col("fs")).alias("elapsed"), "value",
+    )
+
+
 def recording_timeline(files: DataFrame) -> DataFrame:
     """Every multi-segment recording as one series per signal and second, gaps included.
 
@@ -101,34 +130,49 @@ def recording_timeline(files: DataFrame) -> DataFrame:
     ``samples`` counts the values of a second, and ``mean``, ``min`` and ``max``
     are theirs.  Seconds of a gap, or of a segment that the archive lacks, have none.
 
-    The few segment rows come to the decoded samples, which are reduced to
-    seconds before they are shuffled; a second may hold the end of one segment
-    and the start of the next.
+    Samples are reduced to seconds before they are shuffled; a second may hold
+    the end of one segment and the start of the next.
     """
     heads = checkpointed(waveforms.header_catalog(files))
-    header_bytes, _ = waveforms.header_sizes(files)
-    order = Window.partitionBy("path").orderBy("place")
-    segments = (
-        heads.where("n_seg is not null and fs > 0").select("path", "fs", F.posexplode("segments").alias("place", "segment"))
-        .select(
-            "path", "fs", waveforms.beside(F.col("path"), F.col("segment.name")).alias("record"),
-            F.coalesce(F.sum("segment.length").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("start"),
-            F.ceil(F.sum("segment.length").over(Window.partitionBy("path")) / F.col("fs")).alias("seconds"),
-        )
-    )
-    name = F.coalesce("channel", F.concat(F.lit("signal "), "channel_index"))
+    segments = _segments(heads)
     signals = waveforms.single_segment_records(heads).select(
         F.col("record_path").alias("record"), F.posexplode("signals.name").alias("channel_index", "channel")
     )
-    found = segments.join(signals, "record").select("path", "seconds", name.alias("channel")).distinct()
+    found = segments.join(signals, "record").select("path", "seconds", _signal_name().alias("channel")).distinct()
     empty = found.where("seconds > 0").select(
         "path", "channel", F.explode(F.sequence(F.lit(0).cast("long"), F.col("seconds") - 1)).alias("second"),
         F.lit(None).cast("double").alias("value"),
     )
-    samples = waveforms.decode_signals(files, heads=heads).withColumnRenamed("path", "record").drop("record_name", "units")
-    placed = samples.join(waveforms.small_side(segments, header_bytes), "record").select(
-        "path", name.alias("channel"), F.floor((F.col("start") + F.col("t")) / F.col("fs")).alias("second"), "value", "seconds"
-    )
-    return placed.where("second < seconds").drop("seconds").unionByName(empty).groupBy("path", "channel", "second").agg(
+    placed = _placed_samples(files, heads, segments).withColumn("second", F.floor("elapsed")).where("second < seconds")
+    return placed.select(*empty.columns).unionByName(empty).groupBy("path", "channel", "second").agg(
         F.count("value").alias("samples"), F.avg("value").alias("mean"), F.min("value").alias("min"), F.max("value").alias("max")
     )
+
+
+def admission_minutes(files: DataFrame, recordings: DataFrame, cohort: DataFrame, minutes: int = 24 * 60) -> DataFrame:
+    """Recorded signals of each admission's first day, as one series per signal and minute since admission.
+
+    ``recordings`` has ``path``, ``started`` and ``hadm_id``; those of other
+    admissions than ``cohort``'s are not decoded.  An admission has the signals
+    with at least one value in these ``minutes``, and a row for each of their
+    minutes: ``samples`` counts the values of all its recordings, and ``value`` is
+    their mean (null if there are none).  ``died`` is 1 with a death time, else 0.
+    """
+    admissions = cohort.select("hadm_id", "admittime", F.col("deathtime").isNotNull().cast("int").alias("died"))
+    since = (F.col("started") - F.col("admittime")).cast("decimal(38,6)").cast("double")
+    own = recordings.join(admissions, "hadm_id").select("path", "hadm_id", "died", since.alias("since"))
+    heads = checkpointed(waveforms.header_catalog(files))
+    segments = checkpointed(_segments(heads).join(own, "path").drop("path", "seconds"))
+    needed = heads.withColumn("record", waveforms.record_path(F.col("path"))).join(segments.select("record").distinct(), "record", "left_semi")
+    minute = F.floor((F.col("since") + F.col("elapsed")) / 60).cast("int")
+    values = _placed_samples(files, needed, segments).withColumn("minute", minute).where(
+        F.col("value").isNotNull() & F.col("minute").between(0, minutes - 1)
+    )
+    per_minute = values.groupBy("hadm_id", "died", "channel", "minute").agg(F.count("value").alias("samples"), F.avg("value").alias("value"))
+    # No more entries than minutes.
+    found = F.map_from_entries(F.collect_list(F.struct("minute", F.struct("samples", "value"))))
+    series = per_minute.groupBy("hadm_id", "died", "channel").agg(found.alias("found"))
+    rows = series.withColumn("minute", F.explode(F.sequence(F.lit(0), F.lit(minutes - 1)))).withColumn("at", F.try_element_at("found", "minute"))
+    return rows.select(
+        "hadm_id", "channel", "minute", F.coalesce("at.samples", F.lit(0)).cast("long").alias("samples"), F.col("at.value").alias("value"), "died"
+    )

@@ -30,6 +30,30 @@ MEASURES = {
 TREND_DAMPING = 20.0
 
 
+def in_first_hours(cohort: DataFrame, events: DataFrame, hours: int = FIRST_HOURS) -> DataFrame:
+    """Events (``row_id``, ``hadm_id``, ``charttime``, ...) of the first ``hours`` of ``cohort``'s admissions, each once.
+
+    Adds ``admittime`` and ``deathtime``.  An admission asks for the calendar days
+    that its first hours touch, so events are matched by admission and day: those
+    of other days never meet it, and a long stay is spread over tasks.
+    """
+    until = F.col("admittime") + F.make_dt_interval(hours=F.lit(hours))
+    days = cohort.select("hadm_id", "admittime", "deathtime", F.explode(F.sequence(F.to_date("admittime"), F.to_date(until))).alias("day"))
+    inside = (F.col("charttime") >= F.col("admittime")) & (F.col("charttime") < until)
+    return events.withColumn("day", F.to_date("charttime")).join(days, ["hadm_id", "day"]).where(inside).dropDuplicates(["row_id"])
+
+
+def first_readings(
+    cohort: DataFrame, chart_events: DataFrame, items: tuple[int, ...] = VITAL_SIGN_ITEMS, hours: int = FIRST_HOURS
+) -> DataFrame:
+    """Numeric readings of the listed items in the first hours, those marked in error left out."""
+    usable = F.col("itemid").isin(list(items)) & F.col("valuenum").isNotNull() & (F.coalesce("error", F.lit(0)) == 0)
+    charted = chart_events.where(usable).select(
+        "row_id", "hadm_id", "itemid", F.col("charttime").cast("timestamp_ntz").alias("charttime"), "valuenum"
+    )
+    return in_first_hours(cohort, charted, hours)
+
+
 def hourly_vitals(
     cohort: DataFrame, chart_events: DataFrame, items: tuple[int, ...] = VITAL_SIGN_ITEMS, hours: int = FIRST_HOURS
 ) -> DataFrame:
@@ -40,26 +64,13 @@ def hourly_vitals(
     has a death time.  Readings marked in error, and those outside the first
     ``hours``, are left out; one delivered twice counts once.
 
-    An admission asks for the calendar days that its series touches, so events
-    are matched by admission and day: those of other days never meet it, and a
-    long stay is spread over tasks.  Hours without readings are added as rows
-    without a value before the one aggregation, which spares a join to the grid.
+    Hours without readings are added as rows without a value before the one
+    aggregation, which spares a join to the grid.
     """
-    first = cohort.select("hadm_id", "admittime", F.col("deathtime").isNotNull().cast("int").alias("died"))
-    until = F.col("admittime") + F.make_dt_interval(hours=F.lit(hours))
-    days = first.withColumn("day", F.explode(F.sequence(F.to_date("admittime"), F.to_date(until))))
-    usable = F.col("itemid").isin(list(items)) & F.col("valuenum").isNotNull() & (F.coalesce("error", F.lit(0)) == 0)
-    charted = chart_events.where(usable).select(
-        "row_id", "hadm_id", "itemid", F.col("charttime").cast("timestamp_ntz").alias("charttime"), "valuenum"
-    )
-    inside = (F.col("charttime") >= F.col("admittime")) & (F.col("charttime") < until)
-    readings = (
-        charted.withColumn("day", F.to_date("charttime")).join(days, ["hadm_id", "day"]).where(inside)
-        .dropDuplicates(["row_id"])
-        .select(
-            "hadm_id", "itemid", F.floor(interval_hours(duration("admittime", "charttime"))).cast("int").alias("t"),
-            "died", "valuenum",
-        )
+    died = F.col("deathtime").isNotNull().cast("int").alias("died")
+    first = cohort.select("hadm_id", "admittime", died)
+    readings = first_readings(cohort, chart_events, items, hours).select(
+        "hadm_id", "itemid", F.floor(interval_hours(duration("admittime", "charttime"))).cast("int").alias("t"), died, "valuenum"
     )
     item_rows = first.select("hadm_id", "died", F.explode(F.array(*[F.lit(i).cast("long") for i in items])).alias("itemid"))
     empty = item_rows.select(

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.functions.keys import basename, patient_id_from_path
-from wardflow.operators import cohort, events, linkage, profile, sequences, splits, vitals
+from wardflow.operators import cohort, events, key_audit, linkage, patient_features, profile, sequences, splits, vitals
 from wardflow.session import new_output_path
 from wardflow.sources.tables import read_table
 
@@ -161,6 +161,26 @@ def mortality_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sequences.survival_curve(_cohort(spark, tables_dir))
 
 
+def cohort_feature_table(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """One model-ready row per cohort admission from all five clinical tables, written and read back."""
+    tables = [read_table(spark, tables_dir, t) for t in ("patients", "prescriptions", "lab_events", "chart_events")]
+    output = output or new_output_path(spark, "cohort_features")
+    patient_features.feature_table(_cohort(spark, tables_dir), *tables).write.mode("errorifexists").parquet(output)
+    return spark.read.parquet(output)
+
+
+def clinical_key_audit(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Rows of each link between the clinical tables that a join would lose, repeat or give to another patient.
+
+    The failing rows themselves are written under ``output``, each with its link and finding.
+    """
+    names = ("admissions", "patients", "icustays", "prescriptions", "lab_events", "chart_events")
+    facts, failing = key_audit.table_links(*[read_table(spark, tables_dir, t) for t in names])
+    output = output or new_output_path(spark, "key_audit")
+    failing.write.mode("errorifexists").parquet(output)
+    return key_audit.link_report(facts, spark.read.parquet(output))
+
+
 def enriched_cohort(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """The 24-hour first-admission cohort with every prescription and linked
     lab event attached, written as a Parquet table and read back."""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wardflow.functions.keys import patient_id_from_path
 from wardflow.operators import profile, recordings
+from wardflow.operators.cohort import first_admissions_min_stay
 from wardflow.plans.cohort_jobs import diagnosis_prevalence, stays_patients
 from wardflow.session import new_output_path
 from wardflow.sources import waveforms
@@ -68,17 +69,31 @@ def link_records_to_patients(spark: SparkSession, tables_dir: str, report_dir: s
     return heads.join(stays, "subject_id").select("path", "record_name", "subject_id", "icustay_id", "hadm_id", "gender")
 
 
-def recording_stays(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The ICU stay during which each multi-segment recording began, or else the patient's nearest one."""
+def _nearest_stays(spark: SparkSession, tables_dir: str, files: DataFrame) -> DataFrame:
     day = F.regexp_replace("base_date", r"^(\d+)/(\d+)/(\d+)$", "$3-$2-$1")
     # A header that lacks its rate or length is a recording too.
-    begun = waveforms.parse_headers(_files(spark, tables_dir)).where("n_seg is not null").select(
+    begun = waveforms.parse_headers(files).where("n_seg is not null").select(
         "path", patient_id_from_path("path").alias("subject_id"),
         F.concat(day, F.lit(" "), "base_time").try_cast("timestamp_ntz").alias("started"),
     )
     return profile.nearest_stays(begun, read_table(spark, tables_dir, "icustays"))
 
 
+def recording_stays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ICU stay during which each multi-segment recording began, or else the patient's nearest one."""
+    return _nearest_stays(spark, tables_dir, _files(spark, tables_dir))
+
+
+def cohort_waveform_series(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Per-minute series of the monitor recordings that began during the cohort's ICU stays, written and read back."""
+    files = read_table(spark, tables_dir, "stay_wave_files")
+    during = _nearest_stays(spark, tables_dir, files).where("hours_apart = 0")
+    cohort = first_admissions_min_stay(read_table(spark, tables_dir, "admissions"))
+    output = output or new_output_path(spark, "cohort_waveform_series")
+    recordings.admission_minutes(files, during, cohort).write.mode("errorifexists").parquet(output)
+    return spark.read.parquet(output)
+
+
 def waveform_archive_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The state of every archive file: unreadable headers, and missing, short or unused files."""
     return recordings.audit_archive(_files(spark, tables_dir))
