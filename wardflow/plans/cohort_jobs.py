@@ -235,13 +235,21 @@ def cohort_holdout_split(
 ) -> DataFrame:
     """Exactly ``n`` cohort admissions for training, the rest for testing.
 
-    The training and test sets are written as two Parquet tables; the
-    returned rows are both tables read back with their split name.
+    Writes both sets under ``output`` with their admission and patient counts
+    beside them, and returns the rows of both.
     """
     rows = splits.holdout_split(_cohort(spark, tables_dir).select("hadm_id", "subject_id"), "hadm_id", n, seed)
-    output = output or new_output_path(spark, "cohort_split")
-    rows.write.mode("errorifexists").partitionBy("split").parquet(output)
-    return spark.read.parquet(output).select("hadm_id", "subject_id", "split")
+    return _written_split(spark, rows, output or new_output_path(spark, "cohort_split"))
+
+
+def _written_split(spark: SparkSession, rows: DataFrame, output: str) -> DataFrame:
+    """The rows of both sets after a round trip through ``sets`` under ``output``, with ``counts`` written beside them."""
+    sets = f"{output}/sets"
+    rows.write.mode("errorifexists").partitionBy("split").parquet(sets)
+    schema = "hadm_id long, subject_id long, split string"
+    stored = spark.read.schema(schema).parquet(sets).select("hadm_id", "subject_id", "split")
+    splits.split_counts(stored).write.parquet(f"{output}/counts")
+    return stored
 
 
 def cohort_share_split(
@@ -253,13 +261,8 @@ def cohort_share_split(
     beside them, and returns the rows of both.
     """
     cohort_keys = _cohort(spark, tables_dir).select("hadm_id", "subject_id")
-    output = output or new_output_path(spark, "cohort_share_split")
-    sets = f"{output}/sets"
-    splits.share_split(cohort_keys, "hadm_id", test_fraction, seed).write.partitionBy("split").parquet(sets)
-    schema = "hadm_id long, subject_id long, split string"
-    rows = spark.read.schema(schema).parquet(sets).select("hadm_id", "subject_id", "split")
-    splits.split_counts(rows).write.parquet(f"{output}/counts")
-    return rows
+    rows = splits.share_split(cohort_keys, "hadm_id", test_fraction, seed)
+    return _written_split(spark, rows, output or new_output_path(spark, "cohort_share_split"))
 
 
 def cohort_split_counts(spark: SparkSession, tables_dir: str, n: int = DEFAULT_TRAIN_SIZE, seed: int = DEFAULT_SEED) -> DataFrame:
