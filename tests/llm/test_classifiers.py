@@ -153,3 +153,13 @@ def test_stems_are_learned_from_many_texts_but_not_from_copies():
     rows = [(f"some {a} grobb{'xyz'[k % 3]} {b} here", 1) for k, (a, b) in enumerate(zip(names[:30], names[1:]))]
     rows += [("one copied text grobbx it is", 1)] * 30 + [(f"some {a} plain {b} here", 0) for a in names[:14] for b in names[:14]]
     assert toxicity.insulting_stems(rows) == ["grobb"]
+
+
+def test_threats_and_both_apostrophes_are_read():
+    lexicon = toxicity.Lexicon([])
+
+    def kinds(text):
+        return {k: n for k, n in zip(toxicity._KINDS, toxicity.matches(text, lexicon)) if n}
+
+    assert kinds("They killed him") and kinds("Someone will hurt you badly")
+    assert kinds("He isn’t stupid") == kinds("He isn't stupid") == {"ina": 1}

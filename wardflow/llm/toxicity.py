@@ -29,7 +29,11 @@ from wardflow.llm.samples import labelled_texts
 
 # English, French, German and Spanish words of each class.
 INSULTS = "idiot moron stupid loser scum trash worthless pathetic disgusting imbécile idiote crétin dummkopf abschaum imbécil estúpido basura"
-THREATS = "kill murder strangle tuer égorger töten umbringen matar degollar"
+THREATS = (
+    "kill kills killed killing murder murdered murdering strangle strangled hurt stab stabbed shoot choke smash "
+    "tuer tuerai tuera tué égorger étrangler frapper töten töte tötet getötet umbringen ermorden erwürgen verprügeln "
+    "matar mataré matará mató degollar asesinar estrangular golpear"
+)
 TARGETS = "you your he him she her they them tu vous toi il ils elles du dich ihr euch sie tú usted ustedes él ellos"
 NEGATIONS = "not no never nobody isn't don't pas jamais aucun nicht kein keine nie nunca jamás"
 REPORTS = "said says called wrote quoted dit écrit appelé sagte schrieb nannte dijo escribió llamó"
@@ -47,7 +51,7 @@ LEAST_SHARE = 0.95
 REMEMBERED = 1_000_000
 
 INSULT, THREAT, TARGET, NEGATION, REPORT, END, OTHER = b"itynr.o"
-_WORDS = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?|[.!?;:]")
+_WORDS = re.compile(r"[^\W\d_]+(?:['’][^\W\d_]+)?|[.!?;:]")
 _KINDS = [f"{word}{marks}" for word in "it" for marks in ("", "a", "n", "na", "r", "ra", "rn", "rna")]
 
 Machine = dict[tuple[int, str], tuple[int, str]]
@@ -122,7 +126,7 @@ class Lexicon(dict):
             return END
         if any(word[:n] in self.stems for n in self.lengths if n <= len(word)):
             return INSULT
-        return self.base.get(word, OTHER)
+        return self.base.get(word.replace("’", "'"), OTHER)
 
     def __missing__(self, token: str) -> bytes:
         found = self[token] = bytes(map(self._kind, _WORDS.findall(token.lower())))
