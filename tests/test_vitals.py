@@ -52,6 +52,12 @@ def test_cohort_without_events_has_a_full_grid(spark):
     assert _series(spark, []).where("readings = 0 and value is null").count() == 2 * 2 * 24
 
 
+def test_full_grid_is_unfolded_after_the_last_grouping(spark):
+    # The plan is written from its result down to the tables.
+    plan = _series(spark, [])._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 < plan.index("Generate inline") < plan.index("Aggregate")
+
+
 @pytest.fixture(scope="module")
 def rising_rates(spark, data_root):
     """A copy of the tables in which the heart rate of those who died is made to rise by 5 an hour."""

@@ -64,21 +64,31 @@ def hourly_vitals(
     has a death time.  Readings marked in error, and those outside the first
     ``hours``, are left out; one delivered twice counts once.
 
-    Hours without readings are added as rows without a value before the one
-    aggregation, which spares a join to the grid.
+    Only charted hours are grouped, into one short list per admission.  The other
+    hours are added to that list as it is unfolded, so the full grid is never
+    shuffled or held by a task.
     """
     died = F.col("deathtime").isNotNull().cast("int").alias("died")
-    first = cohort.select("hadm_id", "admittime", died)
-    readings = first_readings(cohort, chart_events, items, hours).select(
-        "hadm_id", "itemid", F.floor(interval_hours(duration("admittime", "charttime"))).cast("int").alias("t"), died, "valuenum"
+    item_ids = F.array(*[F.lit(i).cast("long") for i in items])
+    charted = first_readings(cohort, chart_events, items, hours).select(
+        "hadm_id", "itemid", F.floor(interval_hours(duration("admittime", "charttime"))).alias("t"), died, "valuenum"
+    ).groupBy("hadm_id", "itemid", "t").agg(
+        F.count("valuenum").alias("readings"), F.avg("valuenum").alias("value"), F.max("died").alias("died")
     )
-    item_rows = first.select("hadm_id", "died", F.explode(F.array(*[F.lit(i).cast("long") for i in items])).alias("itemid"))
-    empty = item_rows.select(
-        "hadm_id", "itemid", F.explode(F.sequence(F.lit(0), F.lit(hours - 1))).alias("t"), "died",
-        F.lit(None).cast("double").alias("valuenum"),
+    # A slot is an item and hour as one number, counted through the hours of one item after the other.
+    slot = (F.array_position(item_ids, F.col("itemid")) - 1) * hours + F.col("t")
+    filled = charted.select("hadm_id", "died", F.struct(slot.alias("slot"), "readings", "value").alias("hour"))
+    admissions = filled.unionByName(cohort.select("hadm_id", died), allowMissingColumns=True).groupBy("hadm_id").agg(
+        F.max("died").alias("died"), F.collect_list("hour").alias("filled")
     )
-    return readings.unionByName(empty).groupBy("hadm_id", "itemid", "t").agg(
-        F.count("valuenum").alias("readings"), F.avg("valuenum").alias("value"), F.max("died").alias("died")
+    every_slot = F.sequence(F.lit(0).cast("long"), F.lit(len(items) * hours - 1).cast("long"))
+    empty = F.transform(
+        F.array_except(every_slot, F.col("filled.slot")),
+        lambda s: F.struct(s.alias("slot"), F.lit(0).cast("long").alias("readings"), F.lit(None).cast("double").alias("value")),
+    )
+    return admissions.select("hadm_id", "died", F.inline(F.concat("filled", empty))).select(
+        "hadm_id", F.get(item_ids, F.floor(F.col("slot") / hours).cast("int")).alias("itemid"),
+        (F.col("slot") % hours).cast("int").alias("t"), "readings", "value", "died",
     )
 
 
