@@ -5,12 +5,14 @@ import tempfile
 
 import duckdb
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from wardflow.operators.cohort import first_admissions_min_stay
 from wardflow.operators.linkage import cohort_full_record, fanout_join, left_join_events
 from wardflow.plans import cohort_jobs
 from wardflow.plans.sql import sql_text
+from wardflow.sources.list_products import combinations, multiplied, write_multiplied
 
 SOURCES = ["admissions", "prescriptions", "lab_events", "chart_events", "patients"]
 
@@ -79,3 +81,37 @@ def test_fanout_join_spreads_a_hot_key_over_tasks(spark):
     total = sum(r["count"] for r in per_task)
     assert total == left.join(right, "k").count()
     assert max(r["count"] for r in per_task) < 0.5 * total
+
+
+LISTS = "k long, a array<struct<x:long>>, b array<struct<y:long,z:double>>, t string"
+
+
+def test_lists_are_multiplied_out_where_they_are_written(spark, tmp_path):
+    rows = [(k, [(i,) for i in range(k)], [(j, None if j % 3 else j / 2) for j in range(7)], f"t{k}") for k in range(1, 30)]
+    df = spark.createDataFrame([*rows, (30, [(None,)], [(None, None)], None), (31, [], [(1, 1.0)], "none")], LISTS)
+    want = [(k, x[0], *y, t) for k, a, b, t in [*rows, (30, [(None,)], [(None, None)], None)] for x in a for y in b]
+    write_multiplied(df, f"{tmp_path}/t")
+    back = spark.read.parquet(f"{tmp_path}/t")
+    assert back.columns == ["k", "x", "y", "z", "t"] and back.schema == multiplied(df).schema
+    assert _rows(back) == _rows(multiplied(df)) == sorted(want, key=lambda r: tuple((v is None, v or 0) for v in r))
+    assert not [p.name for p in tmp_path.glob("t/_writing*")]
+    with pytest.raises(AnalysisException, match="ALREADY_EXISTS"):
+        write_multiplied(df, f"{tmp_path}/t")
+    # The same rows in slices that end inside a row's lists.
+    (batch,) = df.toArrow().combine_chunks().to_batches()
+    parts = list(combinations(batch, rows=10))
+    assert max(p.num_rows for p in parts) == 10
+    assert [tuple(r.values()) for p in parts for r in p.to_pylist()] == [tuple(r) for r in multiplied(df).collect()]
+
+
+def test_no_rows_still_make_a_table(spark, tmp_path):
+    write_multiplied(spark.createDataFrame([], LISTS), f"{tmp_path}/t")
+    back = spark.read.parquet(f"{tmp_path}/t")
+    assert back.columns == ["k", "x", "y", "z", "t"] and back.isEmpty()
+
+
+def test_the_record_is_written_in_whole_columns(spark, data_root):
+    out = tempfile.mkdtemp(prefix="wardflow-record-") + "/record"
+    cohort_jobs.full_cohort_record(spark, f"{data_root}/sf0.001", output=out)
+    makers = duckdb.sql(f"SELECT created_by, sum(num_rows) FROM parquet_file_metadata('{out}/*.parquet') GROUP BY 1").fetchall()
+    assert {maker.split()[0] for maker, n in makers if n} == {"parquet-cpp-arrow"}
