@@ -1,7 +1,12 @@
 """Language, quality and toxicity, measured on documents that the models have not seen."""
 
+import re
+
 import duckdb
+import numpy as np
+import pyarrow as pa
 import pytest
+import xxhash
 
 from tests.llm.conftest import ODD_ROWS
 from wardflow.llm import jobs, language, quality, toxicity
@@ -122,6 +127,38 @@ def test_quality_learns_from_words_and_their_shapes():
     assert low < 0.5 < high
 
 
+def plain_features(text):
+    """Places and shares of a text's n-grams, word by word."""
+    mask, mix = (1 << 64) - 1, 0x9E3779B97F4A7C15
+    words, shapes = [], []
+    for word in (text or "").split():
+        signs = re.search(r"[^\w\s]+$", word)
+        stem = word[: signs.start()] if signs else word
+        case = "none" if not stem else "upper" if stem.isupper() else "title" if stem[0].isupper() else "lower"
+        shape = xxhash.xxh3_64_intdigest(f"{case} {signs[0] if signs else ''}") & 0xFFFFFFFF
+        hashed = xxhash.xxh3_64_intdigest(word.lower()) >> 32
+        shapes.append(0x5A if words and words[-1] == hashed else shape)
+        words.append(hashed)
+    pairs = [[a * mix & mask ^ b for a, b in zip(kind, kind[1:])] for kind in (words, shapes)]
+    kinds = [words, shapes, *pairs]
+    places = [((gram ^ k) * mix & mask) >> 46 for k, grams in enumerate(kinds) for gram in grams]
+    return places, [np.float32(1 / len(grams)) for grams in kinds for _ in grams]
+
+
+def test_quality_features_of_texts_taken_together():
+    # Made-up texts: a text's last word begins the next one, and several have one word, none or null.
+    texts = [
+        "A word, a WORD and and", "and more", "more", "", None, " \t\n", "more", "!?", "x_ y__ ⓐ ²!", "\u3000Ünï\x1cßtraße…\u2003日本 ",
+        *(t for _, t in ODD_ROWS), "end",
+    ]
+    found = list(quality.text_features(pa.array(texts)))
+    assert len(found) == len(texts)
+    for text, (places, shares) in zip(texts, found):
+        want, parts = plain_features(text)
+        assert places.tolist() == want and shares.tolist() == parts
+    assert not list(quality.text_features(pa.array([], pa.string())))
+
+
 @pytest.mark.parametrize(
     "text, kinds",
     [

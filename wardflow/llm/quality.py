op3_quality: look up each distinct word once for many texts

Symptom: Scoring text quality spent nearly all its CPU time in Python, most of it on single words.
Evidence: Of 243 CPU seconds a GB on 0.51 GB, 219 were Python. A profile showed a dictionary lookup for every word, two hashes and a regular expression for every new word, and some thirty small array operations for every text.
Fix: Arrow splits a slice of texts into words and finds the distinct ones. Only those are looked up, and n-grams are hashed for the whole slice at once. A task remembers half as many words as before. Features, weights and scores keep every bit.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 361 -> 307 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 1993 -> 1463 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 12.11 -> 12.11 GB, longest task 44 -> 33 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 0.6 GB of input CPU 210 -> 180 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -11,9 +11,12 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 
@@ -26,7 +29,9 @@ SAMPLE = 12_000
 ROUNDS = 3
 
 # Words whose hashes a task remembers before it starts afresh.
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
+# Labelled texts whose features are worked out together.
+TOGETHER = 500
 
 _BIAS = 0
 _SAME = np.uint64(0x5A)  # the shape of a word that repeats the one before
@@ -34,15 +39,20 @@ _SIGNS = re.compile(r"[^\w\s]+$")
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
+@lru_cache(10_000)
+def _shape(case: str, signs: str) -> int:
+    return xxhash.xxh3_64_intdigest(f"{case} {signs}") & 0xFFFFFFFF
+
+
 class _Words(dict):
     """A word's hash in the upper 32 bits, that of its shape in the lower 32."""
 
     def __missing__(self, word: str) -> int:
-        signs = _SIGNS.search(word)
-        stem = word[: signs.start()] if signs else word
+        last = word[-1]
+        signs = "" if last.isalnum() or last == "_" else _SIGNS.search(word)[0]
+        stem = word[: len(word) - len(signs)]
         case = "none" if not stem else "upper" if stem.isupper() else "title" if stem[0].isupper() else "lower"
-        shape = xxhash.xxh3_64_intdigest(f"{case} {signs[0] if signs else ''}") & 0xFFFFFFFF
-        found = self[word] = xxhash.xxh3_64_intdigest(word.lower()) & ~0xFFFFFFFF | shape
+        found = self[word] = xxhash.xxh3_64_intdigest(word.lower()) & ~0xFFFFFFFF | _shape(case, signs)
         return found
 
 
@@ -53,34 +63,55 @@ def _places(grams: np.ndarray, kind: int) -> np.ndarray:
     return ((grams ^ np.uint64(kind)) * _MIX >> np.uint64(64 - PLACES.bit_length() + 1)).astype(np.int32)
 
 
-def features(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """Places of a text's n-grams, and for each its share among the n-grams of its kind."""
-    words = text.split()
+def text_features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each text the places of its n-grams, and for each its share among the n-grams of its kind.
+
+    Each distinct word is looked up once for all texts.  Null texts have no n-grams.
+    """
     if len(_words) > REMEMBERED:
         _words.clear()
-    found = np.fromiter(map(_words.__getitem__, words), np.uint64, len(words))
-    if not len(found):
-        return np.zeros(0, np.int32), np.zeros(0, np.float32)
+    trimmed = pc.utf8_trim_whitespace(texts)
+    lists = pc.utf8_split_whitespace(pc.if_else(pc.equal(trimmed, ""), None, trimmed))
+    ends = np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy(), dtype=np.int64)
+    words = lists.flatten().dictionary_encode()
+    distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+    found = np.fromiter(map(_words.__getitem__, distinct), np.uint64, len(distinct))[words.indices.to_numpy()]
+
     word, shape = found >> np.uint64(32), found & np.uint64(0xFFFFFFFF)
-    shape[1:][word[1:] == word[:-1]] = _SAME
+    repeats = np.zeros(len(word), bool)
+    repeats[1:] = word[1:] == word[:-1]
+    repeats[ends[ends < len(word)]] = False  # the first word of a text repeats none
+    shape[repeats] = _SAME
+    # A text's last word also has a pair with the next text's first, which is cut off below.
     kinds = [word, shape, word[:-1] * _MIX ^ word[1:], shape[:-1] * _MIX ^ shape[1:]]
-    places = np.concatenate([_places(grams, k) for k, grams in enumerate(kinds)])
-    shares = np.concatenate([np.full(len(g), 1 / max(len(g), 1), np.float32) for g in kinds])
-    return places, shares
+    places = [_places(grams, k) for k, grams in enumerate(kinds)]
+    start = 0
+    for end in ends.tolist():
+        n = end - start
+        sizes = [n, n, max(n - 1, 0), max(n - 1, 0)]
+        shares = np.repeat(np.array([1 / max(size, 1) for size in sizes], np.float32), sizes)
+        yield np.concatenate([p[start : start + size] for p, size in zip(places, sizes)]), shares
+        start = end
+
+
+def features(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The features of one text, as :func:`text_features` has them."""
+    return next(text_features(pa.array([text], pa.string())))
 
 
 def _score(weights: np.ndarray, places: np.ndarray, shares: np.ndarray) -> float:
-    return 1 / (1 + np.exp(-float(np.clip(weights[_BIAS] + weights[places] @ shares, -30, 30))))
+    total = float(weights[_BIAS] + weights[places] @ shares)
+    return 1 / (1 + np.exp(-min(max(total, -30.0), 30.0)))
 
 
 def learn(rows: list[tuple[str, int]], rounds: int = ROUNDS, rate: float = 2.0, l1: float = 0.02, l2: float = 0.02) -> np.ndarray:
     """Weights after ``rounds`` passes over texts and their labels, 0 or 1."""
     z, n = np.zeros(PLACES), np.zeros(PLACES)
     examples = []
-    for text, label in rows:
-        places, shares = features(text)
-        distinct, back = np.unique(places, return_inverse=True)
-        examples.append((np.append(distinct, _BIAS), np.append(np.bincount(back, shares, len(distinct)), 1.0).astype(np.float32), label))
+    for some in batched(rows, TOGETHER):
+        for (_, label), (places, shares) in zip(some, text_features(pa.array([text for text, _ in some], pa.string()))):
+            distinct, back = np.unique(places, return_inverse=True)
+            examples.append((np.append(distinct, _BIAS), np.append(np.bincount(back, shares, len(distinct)), 1.0).astype(np.float32), label))
 
     def weights(zs: np.ndarray, ns: np.ndarray) -> np.ndarray:
         return np.where(np.abs(zs) <= l1, 0, (np.sign(zs) * l1 - zs) / ((1 + np.sqrt(ns)) / rate + l2))
@@ -119,8 +150,8 @@ def score(docs: DataFrame, weights: np.ndarray) -> DataFrame:
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in text_slices(batches):
-            scores = [_score(shared.value, *features(t)) for t in texts]
+        for batch, _ in text_slices(batches):
+            scores = [_score(shared.value, *found) for found in text_features(batch.column("text"))]
             yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "score": pa.array(scores, pa.float64())})
 
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, score double")
