@@ -176,6 +176,26 @@ def test_clauses_match_by_kind(text, kinds):
     assert {k: n for k, n in zip(toxicity._KINDS, found) if n} == kinds
 
 
+def test_texts_searched_together_match_as_each_alone():
+    # Made-up texts with insults and threats at their ends, between accents and signs, and in letters that change their length in lower case.
+    texts = [
+        "idiot", "You IDIOT", "an idiot’s kill's", "établi idiots idioté", "I'll_kill2him", "je le tuerai", "TUERAİM TUERAİ", "tué", "Étué tuée",
+        "ΒΛΆΚΑΣ", "βλάκας.", "βλάκασ", "GROBBİ", "un-grobby", "ungrobby", "he said'grob", "l’ami l'ami lami", "²grobb", "kill\x00", "\nkill\n", "", " ", "A fine day.",
+    ]
+    stems = ["βλάκας", "grobb", "l'am"]
+    alone = [toxicity.matches(text, toxicity.Lexicon(stems)).tolist() for text in texts]
+    assert [found.tolist() for found in toxicity.all_matches(texts, toxicity.Lexicon(stems))] == alone
+    assert 10 < sum(map(any, alone)) < len(texts) and not toxicity.all_matches([], toxicity.Lexicon([]))
+
+
+def test_texts_without_insults_and_threats_are_not_read_word_by_word():
+    lexicon = toxicity.Lexicon(["grobb"])
+    toxicity.all_matches(["A fine day for you.", "Nobody said skills matter."], lexicon)
+    assert not lexicon
+    toxicity.all_matches(["A grobby day."], lexicon)
+    assert lexicon
+
+
 def test_aimed_insults_weigh_more_than_reported_ones():
     lexicon = toxicity.Lexicon([])
     aimed, plain, reported = (

op4_toxicity: read only texts word by word that may have an insult or threat

Symptom: Scoring toxicity spent nearly all its CPU time on texts that have no insult and no threat, and so all get the same score.
Evidence: Of 248 CPU seconds a GB on 0.51 GB, 227 were Python. Every text was split, and the class of each of its words looked up or worked out, before the grammar could tell that it had nothing to match.
Fix: One Arrow search over the lower-case texts finds those with a word that may be an insult or threat. Only they go through the word classes and the grammar, in scoring and in training. The search may find too many texts but misses none, so models and scores stay as they were.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 332 -> 192 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 25 -> 8 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 1787 -> 653 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 12.11 -> 12.11 GB, longest task 42 -> 15 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 0.6 GB of input CPU 164 -> 148 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -16,12 +16,13 @@ import json
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import product
+from itertools import batched, product
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 
 from wardflow.llm.batches import text_slices
@@ -47,6 +48,8 @@ SHORTEST_STEM = 3
 LEAST_EVIDENCE = 16.0
 LEAST_SHARE = 0.95
 
+# Labelled texts that are searched together.
+TOGETHER = 500
 # Words whose class a task remembers before it starts afresh.
 REMEMBERED = 1_000_000
 
@@ -120,6 +123,9 @@ class Lexicon(dict):
         self.base = {}
         for words, kind in ((TARGETS, TARGET), (REPORTS, REPORT), (NEGATIONS, NEGATION), (THREATS, THREAT), (INSULTS, INSULT)):
             self.base |= dict.fromkeys(words.split(), kind)
+        # Finds every insult and threat in lower-case text.  It takes accented letters for word ends, so it finds others too.
+        whole = "|".join(word.replace("'", "['’]") for word, kind in self.base.items() if kind in (INSULT, THREAT))
+        self.pattern = f"(?:^|[^a-z])(?:{''.join(f'{stem}|' for stem in stems)}(?:{whole})(?:[^a-z]|$))"
 
     def _kind(self, word: str) -> int:
         if not word[0].isalpha():
@@ -150,6 +156,13 @@ def matches(text: str, lexicon: Lexicon) -> np.ndarray:
     return found
 
 
+def all_matches(texts: Sequence[str], lexicon: Lexicon) -> list[np.ndarray]:
+    """:func:`matches` of each text.  One search finds the texts that may have an insult or threat; only they are read word by word."""
+    may_match = pc.match_substring_regex(pa.array([t.lower() for t in texts], pa.string()), lexicon.pattern)
+    nothing = np.zeros(len(_KINDS))
+    return [matches(text, lexicon) if may else nothing for text, may in zip(texts, may_match.to_pylist())]
+
+
 @dataclass
 class Model:
     """Learned stems, and the weights of the match kinds with the bias last."""
@@ -214,7 +227,8 @@ def learn(rows: list[tuple[str, int]]) -> Model:
     """Stems and weights from texts and their labels, 0 or 1; the weights stay near ``PRIOR`` where there is no evidence."""
     stems = insulting_stems(rows)
     lexicon = Lexicon(stems)
-    x = np.array([np.append(np.log1p(matches(text, lexicon)), 1.0) for text, _ in rows])
+    found = [counts for some in batched(rows, TOGETHER) for counts in all_matches([text for text, _ in some], lexicon)]
+    x = np.array([np.append(np.log1p(counts), 1.0) for counts in found])
     y = np.array([label for _, label in rows])
     prior = np.array(PRIOR.weights)
     weights = prior.copy()
@@ -251,7 +265,7 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
         for batch, texts in text_slices(batches):
             if len(lexicon) > REMEMBERED:
                 lexicon.clear()
-            scores = [shared.value.score(matches(t, lexicon)) for t in texts]
+            scores = [shared.value.score(counts) for counts in all_matches(texts, lexicon)]
             yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "score": pa.array(scores, pa.float64())})
 
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, score double")
