@@ -212,6 +212,17 @@ def test_stems_are_learned_from_many_texts_but_not_from_copies():
     assert toxicity.insulting_stems(rows) == ["grobb"]
 
 
+def test_stems_that_many_clean_texts_have_too_are_dropped_wherever_those_stand(monkeypatch):
+    # Made-up words: "grobb" is in one clean text, "vagur" in several, first or last.
+    monkeypatch.setattr(toxicity, "TOGETHER", 10)
+    names = [a + b for a in "bcdfghklmnprst" for b in ("ala", "eno", "ilu", "oma", "uri", "ysa")]
+    toxic = [(f"{a} grobb vagur {b}", 1) for a, b in zip(names[:40], names[1:])]
+    clean = [(f"some {a} plain {b} here", 0) for a in names[:14] for b in names[:14]]
+    both = [("only grobb", 0)] + [(f"{a} vagur", 0) for a in names[:5]]
+    for rows in (toxic + both + clean, clean + toxic + both, both[::-1] + clean + toxic):
+        assert toxicity.insulting_stems(rows) == ["grobb"]
+
+
 def test_threats_and_both_apostrophes_are_read():
     lexicon = toxicity.Lexicon([])
 

@@ -185,8 +185,7 @@ def insulting_stems(rows: list[tuple[str, int]]) -> list[str]:
     Evidence is counted in texts, or in neighbouring words where those are fewer,
     so that copies of one text do not add up.
     """
-    texts = [(_WORDS.findall(text.lower()), label) for text, label in rows]
-    toxic = [words for words, label in texts if label]
+    toxic = [_WORDS.findall(text.lower()) for text, label in rows if label]
     prior = min(max(len(toxic) / max(len(rows), 1), 1e-3), 0.5)
     least = LEAST_EVIDENCE / -math.log(prior)
 
@@ -197,19 +196,22 @@ def insulting_stems(rows: list[tuple[str, int]]) -> list[str]:
     for words in toxic:
         have.update({s for w in set(words) for s in stems(w)})
     have = {s: n for s, n in have.items() if n >= least}
-    known: dict[str, list[str]] = {}  # the stems still in question, by word
     clean = Counter()
-    for words, label in texts:
-        new = [w for w in set(words) if w not in known]
-        known.update((w, [s for s in stems(w) if s in have]) for w in new)
-        if not label:
-            clean.update({s for w in set(words) for s in known[w]})
-    around: dict[str, set] = {s: set() for s, n in have.items() if n / (n + clean[s]) >= LEAST_SHARE}
+    for some in batched((text for text, label in rows if not label), TOGETHER):
+        starts = {s[:SHORTEST_STEM] for s in have}
+        for text in some:
+            words = set(_WORDS.findall(text.lower()))
+            clean.update({s for w in words if w[:SHORTEST_STEM] in starts for s in stems(w) if s in have})
+        # Most stems soon turn up in too many clean texts, and are not looked for in the rest.
+        have = {s: n for s, n in have.items() if n / (n + clean[s]) >= LEAST_SHARE}
+    starts = {s[:SHORTEST_STEM] for s in have}
+    around: dict[str, set] = {s: set() for s in have}
     for words in toxic:
         for before, word, after in zip(["", *words], words, [*words[1:], ""]):
-            for stem in known[word]:
-                if stem in around:
-                    around[stem].add((before, after))
+            if word[:SHORTEST_STEM] in starts:
+                for stem in stems(word):
+                    if stem in around:
+                        around[stem].add((before, after))
     sure = {}
     for stem, contexts in around.items():
         yes, no = min(have[stem], len(contexts)), clean[stem]
