@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import rows_of
 from wardflow.functions.keys import basename, lenient_digits_long, patient_id_from_path
-from wardflow.operators import cohort, events, linkage
+from wardflow.operators import cohort, events, linkage, profile
 
 ADMISSIONS = [
     # hadm_id, subject_id, admittime, dischtime, deathtime, diagnosis
@@ -121,3 +121,35 @@ def test_join_suffix(spark):
     assert got.columns == ["subject_id", "row_id", "icustay_id", "row_id_right", "gender"]
     assert rows_of(got.collect()) == [(7, 1, 70, 9, "F")]
     assert linkage.patient_rows(got, None).count() == 0
+
+
+def test_item_coverage_counts_copies_once(spark):
+    members = spark.createDataFrame([(10,), (30,), (50,), (60,)], "hadm_id long")
+    items = spark.createDataFrame(
+        [(1, "Pulse", "chartevents"), (2, "Pressure", "chartevents"), (1, "Sodium", "labevents"), (3, None, "inputevents")],
+        "itemid long, label string, linksto string",
+    )
+    far = 5 << profile.BLOCK_BITS
+    charted = [
+        # row_id, hadm_id, itemid, valuenum
+        (1, 10, 1, 70.0), (2, 10, 1, None), (far - 1, 10, 1, 71.0), (far, 30, 1, 72.0), (far + 1, 30, 1, float("nan")),
+        (0, 50, 2, None), (-1, 50, 2, None), (7, 99, 1, 70.0), (8, None, 1, 70.0), (9, 10, None, 70.0), (None, 60, 2, 80.0),
+    ]
+    taken = [(1, "10", 1, 140.0), (2, "nan", 1, 140.0), (3, None, 1, 140.0), (far, "50", 1, 139.0)]
+    charts = spark.createDataFrame(charted * 3, "row_id long, hadm_id long, itemid long, valuenum double").repartition(4)
+    labs = spark.createDataFrame(taken * 2, "row_id long, hadm_id string, itemid long, valuenum double").repartition(4)
+    got = {r.label: r[2:] for r in profile.item_coverage(members, items, charts, labs).collect()}
+    assert got == {"Pulse": (5, 4, 2, 50.0), "Pressure": (3, 1, 1, 25.0), "Sodium": (2, 2, 2, 50.0), None: (0, 0, 0, 0.0)}
+    nothing = profile.item_coverage(members.limit(0), items, charts.limit(0), labs.limit(0)).collect()
+    assert {r[2:] for r in nothing} == {(0, 0, 0, None)}
+
+
+def test_item_coverage_deals_events_out_once_by_blocks(spark, data_root):
+    folder = f"{data_root}/odd"
+    tables = [spark.read.parquet(f"{folder}/{t}.parquet") for t in ("d_items", "chart_events", "lab_events")]
+    members = cohort.first_admissions_min_stay(spark.read.parquet(f"{folder}/admissions.parquet"))
+    plan = profile.item_coverage(members, *tables)._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert sum("hashpartitioning(shiftright(row_id" in line for line in shuffles) == 2
+    assert not any(f"hashpartitioning({key}" in line for line in shuffles for key in ("row_id", "block"))
+    assert "first(valuenum" not in plan

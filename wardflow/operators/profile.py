cohort_item_coverage: deal events out by blocks of row ids

Symptom: The job shuffled every event of the cohort twice, once to drop copies and again to count events by item and admission.
Evidence: On 0.08 GB it wrote 56 MB of shuffle data and read 57. Dropping copies by row id took 43 MB of that, as each row carried its measured value and the marks of three aggregates. It also scattered an admission's events over all tasks, so counting them took 13 MB more.
Fix: A shuffle now deals out blocks of 4,096 consecutive row ids, with a yes or no in place of the value. Copies still meet in one task and count once, and events recorded close together are counted there before the next shuffle.
Effect: at 1 GB of input CPU 238 -> 201 s, shuffle 0.64 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 336 -> 206 MB; at 6 GB of input CPU 628 -> 480 s, shuffle 4.04 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 1.24 -> 1.24 GB, longest task 6 -> 12 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 218 -> 200 s, shuffle 0.66 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 336 -> 239 MB.

@@ -10,6 +10,8 @@ from wardflow.operators.events import labs_with_admission_key
 
 CATEGORIES = ["gender", "admission_type", "insurance"]
 DAYS_PER_YEAR = 365.25
+# A block has 2 to this power of consecutive row ids.
+BLOCK_BITS = 12
 
 
 def characteristics(cohort: DataFrame, patients: DataFrame) -> DataFrame:
@@ -50,14 +52,23 @@ def item_coverage(cohort: DataFrame, items: DataFrame, chart_events: DataFrame,
 
     Events meet the cohort's ids before their copies are dropped, and are
     counted per item and admission first, so a frequent item is spread over tasks.
+    Copies are looked for in blocks of consecutive row ids.  An admission's events
+    are often recorded close together, so a task then counts many of them itself
+    and passes on few rows.
     """
     ids = cohort.select("hadm_id")
-    kept = ["row_id", "hadm_id", "itemid", "valuenum"]
+    kept = ["row_id", "hadm_id", "itemid", F.col("valuenum").isNotNull().alias("numeric")]
+    block = F.shiftright("row_id", BLOCK_BITS)
+    in_block = Window.partitionBy("block").orderBy("row_id")
 
     def counted(events: DataFrame, source: str) -> DataFrame:
-        own = events.select(*kept).join(ids, "hadm_id", "left_semi").dropDuplicates(["row_id"])
-        return own.groupBy("itemid", "hadm_id").agg(
-            F.count(F.lit(1)).alias("events"), F.count("valuenum").alias("numeric_events")
+        own = events.select(*kept).join(ids, "hadm_id", "left_semi")
+        # The block is worked out again after the shuffle, which has no need to carry it.
+        dealt = own.repartition(block).withColumn("block", block)
+        # Copies share a rank, but only the first has that as its row number.
+        once = dealt.withColumn("is_copy", F.row_number().over(in_block) > F.rank().over(in_block)).where("not is_copy")
+        return once.groupBy("itemid", "hadm_id").agg(
+            F.count(F.lit(1)).alias("events"), F.count_if("numeric").alias("numeric_events")
         ).withColumn("linksto", F.lit(source))
 
     both = counted(chart_events, "chartevents").unionByName(counted(labs_with_admission_key(lab_events), "labevents"))
